@@ -1,0 +1,41 @@
+"""Which readings a window stream drops as too late, computed in batch.
+
+A window stream reads the log in micro-batches.  Its watermark after a batch is
+the greatest event time seen so far minus the delay, and a reading is dropped
+when its window's end is at or before the watermark left by earlier batches.
+Here micro-batches are cut from the log by arrival time (one per ``trigger``
+interval, as a stream polling the log at that rate would see it), and the
+watermark before each batch is a running maximum over the batches, one row per
+batch.  That table is bounded by the time span over the interval, not by the
+readings.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sensorlake.feeds import FEEDS, WINDOW_SECONDS
+from sensorlake.operators.decode import decode_feeds
+
+
+def watermark_drops(messages: DataFrame, feeds=FEEDS, *, delay_seconds: int = 600,
+                    trigger_seconds: int = 60, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Per topic and station: readings with an event time, readings dropped, and late readings kept."""
+    d = decode_feeds(messages, feeds, keep_log_position=True).where(F.col("timestamp").isNotNull())
+    d = d.select("topic", "station",
+                 F.floor(F.unix_micros("arrival") / F.lit(trigger_seconds * 1_000_000)).alias("batch"),
+                 F.unix_micros("timestamp").alias("event_us"))
+    per_batch = d.groupBy("topic", "batch").agg(F.max("event_us").alias("batch_max"))
+    earlier = Window.partitionBy("topic").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("topic", "batch",
+                             (F.max("batch_max").over(earlier) - F.lit(delay_seconds * 1_000_000)).alias("mark_us"))
+    win_us = window_seconds * 1_000_000
+    window_end = (F.floor(F.col("event_us") / F.lit(win_us)) + 1) * F.lit(win_us)
+    j = d.join(marks, ["topic", "batch"])
+    dropped = F.col("mark_us").isNotNull() & (window_end <= F.col("mark_us"))
+    behind = F.col("mark_us").isNotNull() & (F.col("event_us") < F.col("mark_us")) & ~dropped
+    return j.groupBy("topic", "station").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(dropped, 1)).alias("dropped"),
+        F.count(F.when(behind, 1)).alias("late_kept"))
