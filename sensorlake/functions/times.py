@@ -14,6 +14,7 @@ from sensorlake.feeds import WINDOW
 # Day-first logger time: d/m/yyyy H:M:S, one or two digits per field except the
 # four-digit year, one or more spaces between date and time, nothing else.
 LOGGER_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+LOGGER_TIME_FORMAT = "d/M/yyyy H:m:s"
 
 # Event time in a message: ISO local time to the second.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -24,14 +25,12 @@ def parse_logger_time(text: Column) -> Column:
 
     Invalid dates (31 April), hour 24, minute or second 60 and over, two-digit
     years, stray spaces or ISO text all give null, so a bad line can be
-    quarantined instead of stopping the feed.
+    quarantined instead of stopping the feed.  The pattern fixes the shape;
+    Spark's datetime parser, which takes one- or two-digit fields, checks the
+    calendar and the ranges.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, LOGGER_TIME, i).cast("int")
-
-    day, month, year, hour, minute, second = (part(i) for i in range(1, 7))
-    valid = text.rlike(LOGGER_TIME) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.try_make_timestamp(year, month, day, hour, minute, second))
+    spaced = F.regexp_replace(text, " +", " ")
+    return F.when(text.rlike(LOGGER_TIME), F.try_to_timestamp(spaced, F.lit(LOGGER_TIME_FORMAT)))
 
 
 def parse_event_time(text: Column) -> Column:
