@@ -52,6 +52,24 @@ def decode_feeds(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool =
     return parsed.select(*cols)
 
 
+def decode_keys(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool = False) -> DataFrame:
+    """topic, station, time and event time of every record, parsing only those two fields.
+
+    Station and time come out exactly as :func:`decode_feeds` gives them (a
+    value that is not one JSON object leaves both null); skipping the measures
+    makes this the cheaper pass for counts, coverage and lateness.
+    """
+    feeds = tuple(feeds)
+    src = messages.where(F.col("topic").isin(*[f.topic for f in feeds]))
+    schema = T.StructType([T.StructField("station", T.StringType()), T.StructField("time", T.StringType())])
+    pos = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival")] if keep_log_position else []
+    parsed = src.select(F.col("topic"), *pos,
+                        F.inline(F.array(F.struct(F.from_json(value_text(F.col("value")), schema).alias("_j")))))
+    return parsed.select("topic", *[c for c in ("partition", "offset", "arrival") if keep_log_position],
+                         F.col("_j.station").alias("station"), F.col("_j.time").alias("time"),
+                         parse_event_time(F.col("_j.time")).alias("timestamp"))
+
+
 def decode_feed(messages: DataFrame, f: FeedSpec) -> DataFrame:
     """One feed's readings: station, time, measures, timestamp (event time)."""
     return decode_feeds(messages, (f,)).select("station", "time", *f.measures, "timestamp")
@@ -116,7 +134,7 @@ def lateness(messages: DataFrame, feeds=FEEDS, *, late_after_seconds: int = 600,
     Lateness is arrival minus event time.  Aggregates are partial, so a station
     with a large share of the records is combined on the map side.
     """
-    d = decode_feeds(messages, feeds, keep_log_position=True).where(F.col("timestamp").isNotNull())
+    d = decode_keys(messages, feeds, keep_log_position=True).where(F.col("timestamp").isNotNull())
     lag_us = F.unix_micros(F.col("arrival")) - F.unix_micros(F.col("timestamp"))
     d = d.select("topic", "station", lag_us.alias("lag_us"))
     g = d.groupBy("topic", "station").agg(
@@ -130,7 +148,7 @@ def lateness(messages: DataFrame, feeds=FEEDS, *, late_after_seconds: int = 600,
 
 def daily_coverage(messages: DataFrame, feeds=FEEDS) -> DataFrame:
     """Per topic, station and day: readings, distinct 5-minute windows covered, first and last time."""
-    d = decode_feeds(messages, feeds).where(F.col("timestamp").isNotNull())
+    d = decode_keys(messages, feeds).where(F.col("timestamp").isNotNull())
     win = F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(WINDOW_SECONDS))
     return (d.select("topic", "station", F.to_date("timestamp").alias("day"), win.alias("w"), "timestamp")
             .groupBy("topic", "station", "day").agg(

@@ -78,18 +78,26 @@ def direct_report(unified: DataFrame, r: ReportSpec) -> DataFrame:
     return _order(g, r.key_name)
 
 
-def weights(windows: DataFrame, f: FeedSpec) -> DataFrame:
-    """Per window holding all three feeds: k, how often each of ``f``'s rows repeats in the unified table."""
-    counts = station_counts(windows)
+def weights(counts: DataFrame, f: FeedSpec) -> DataFrame:
+    """Per window holding all three feeds: k, how often each of ``f``'s rows repeats in the unified table.
+
+    ``counts`` is :func:`sensorlake.operators.windows.station_counts` output.
+    """
     others = [o for o in FEEDS if o.name != f.name]
     k = F.col(f"{others[0].name}_stations") * F.col(f"{others[1].name}_stations")
     return counts.where(F.col("unified_rows") > 0).select("start_time", k.alias("k"))
 
 
-def weighted_report(windows: DataFrame, r: ReportSpec) -> DataFrame:
-    """The report from window tables (:func:`feed_windows` layout) without the unified join."""
+def weighted_report(windows: DataFrame, r: ReportSpec, counts: DataFrame | None = None) -> DataFrame:
+    """The report from window tables (:func:`feed_windows` layout) without the unified join.
+
+    ``windows`` must hold the report's feed; ``counts`` (stations per window of
+    every feed) defaults to the counts of ``windows``, which then must hold all
+    three feeds.
+    """
     f = r.spec
-    rows = one_feed(windows, f).join(weights(windows, f), "start_time")
+    counts = station_counts(windows) if counts is None else counts
+    rows = one_feed(windows, f).join(weights(counts, f), "start_time")
     key: Column = F.col("station") if r.by == "station" else F.to_date("start_time")
     aggs = []
     for out, m in r.outputs:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.feeds import AIR, FEEDS
-from sensorlake.operators.decode import decode_feeds
+from sensorlake.operators.decode import decode_feeds, decode_keys
 
 
 def distinct_stations_by_day(messages: DataFrame, feeds=FEEDS, rsd: float = 0.02) -> DataFrame:
@@ -20,7 +20,7 @@ def distinct_stations_by_day(messages: DataFrame, feeds=FEEDS, rsd: float = 0.02
     ``rsd`` is the sketch's relative standard deviation; 0.02 keeps the estimate
     within 10% of the exact count with a wide margin.
     """
-    d = decode_feeds(messages, feeds).where(F.col("timestamp").isNotNull() & F.col("station").isNotNull())
+    d = decode_keys(messages, feeds).where(F.col("timestamp").isNotNull() & F.col("station").isNotNull())
     return d.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("station", rsd).alias("stations"))

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.feeds import FEEDS, WINDOW_SECONDS
-from sensorlake.operators.decode import decode_feeds
+from sensorlake.operators.decode import decode_keys
 
 
 def watermark_drops(messages: DataFrame, feeds=FEEDS, *, delay_seconds: int = 600,
                     trigger_seconds: int = 60, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Per topic and station: readings with an event time, readings dropped, and late readings kept."""
-    d = decode_feeds(messages, feeds, keep_log_position=True).where(F.col("timestamp").isNotNull())
+    d = decode_keys(messages, feeds, keep_log_position=True).where(F.col("timestamp").isNotNull())
     d = d.select("topic", "station",
                  F.floor(F.unix_micros("arrival") / F.lit(trigger_seconds * 1_000_000)).alias("batch"),
                  F.unix_micros("timestamp").alias("event_us"))

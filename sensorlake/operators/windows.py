@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.feeds import AIR, EARTH, FEEDS, WATER, WINDOW, FeedSpec, union_measures
-from sensorlake.operators.decode import decode_feeds
+from sensorlake.operators.decode import decode_feeds, decode_keys
 
 
 def window_means(readings: DataFrame, measures: list[str], *, by: tuple[str, ...] = (),
@@ -73,6 +73,11 @@ def unified_from_windows(windows: DataFrame) -> DataFrame:
     return unify(one_feed(windows, EARTH), one_feed(windows, AIR), one_feed(windows, WATER))
 
 
+def unified_from_log(messages: DataFrame, size: str = WINDOW) -> DataFrame:
+    """The unified table from the log, each feed decoded with only its own fields."""
+    return unify(*(feed_window_avg(messages, f, size) for f in (EARTH, AIR, WATER)))
+
+
 def join_earth_air(earth: DataFrame, air: DataFrame) -> DataFrame:
     """Every (earth row, air row) pair with the same window start."""
     e, a = earth.alias("e"), air.alias("a")
@@ -81,10 +86,22 @@ def join_earth_air(earth: DataFrame, air: DataFrame) -> DataFrame:
         F.col("e.station").alias("earth_station"), F.col("a.station").alias("air_station"))
 
 
+def window_keys(messages: DataFrame, feeds=FEEDS, size: str = WINDOW) -> DataFrame:
+    """(topic, start_time, station) of every window row the feeds have, decoding only station and time.
+
+    The same rows as :func:`feed_windows` without the means: the input of
+    :func:`station_counts` when only the number of stations per window matters.
+    """
+    d = decode_keys(messages, feeds)
+    g = d.groupBy("topic", F.window("timestamp", size).alias("window"), "station").agg(F.count(F.lit(1)).alias("n"))
+    return g.select("topic", F.col("window.start").alias("start_time"), "station")
+
+
 def station_counts(windows: DataFrame) -> DataFrame:
     """Per window start present in any feed: stations of each feed and the unified rows they yield.
 
-    One row per window start, so its size is bounded by the time span
+    ``windows`` has one row per window and station with its ``topic`` (the
+    output of :func:`window_keys` or :func:`feed_windows`).  One row per window start, so its size is bounded by the time span
     (288 rows a day), not by the number of stations or readings.
     """
     g = windows.groupBy("start_time").agg(

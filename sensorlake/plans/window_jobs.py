@@ -30,28 +30,34 @@ def water_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_earth_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every earth window row paired with every air window row of the same window start."""
-    fw = W.feed_windows(messages(spark, data_dir), (EARTH, AIR))
-    return W.join_earth_air(W.one_feed(fw, EARTH), W.one_feed(fw, AIR))
+    log = messages(spark, data_dir)
+    return W.join_earth_air(W.feed_window_avg(log, EARTH), W.feed_window_avg(log, AIR))
 
 
 def unified_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every earth, air and water window row triple sharing a window start, measures prefixed by feed."""
-    return W.unified_from_windows(W.feed_windows(messages(spark, data_dir)))
+    return W.unified_from_log(messages(spark, data_dir))
 
 
 def window_feed_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window start: stations of each feed and the unified rows the window yields."""
-    return W.station_counts(W.feed_windows(messages(spark, data_dir)))
+    return W.station_counts(W.window_keys(messages(spark, data_dir)))
 
 
 def unified_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: windows, windows with all three feeds and unified rows, without building them."""
-    return W.unified_rows_per_day(W.station_counts(W.feed_windows(messages(spark, data_dir))))
+    return W.unified_rows_per_day(W.station_counts(W.window_keys(messages(spark, data_dir))))
 
 
 def report(spark: SparkSession, data_dir: str, spec: R.ReportSpec) -> DataFrame:
-    """A dashboard report computed from the window tables (weighted form, no unified join)."""
-    return R.weighted_report(W.feed_windows(messages(spark, data_dir)), spec)
+    """A dashboard report computed from the window tables (weighted form, no unified join).
+
+    The report's feed is averaged with only its own fields decoded; the station
+    counts of all feeds come from a pass that decodes only station and time.
+    """
+    log = messages(spark, data_dir)
+    rows = W.feed_windows(log, (spec.spec,))
+    return R.weighted_report(rows, spec, counts=W.station_counts(W.window_keys(log)))
 
 
 def air_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
