@@ -2,7 +2,8 @@
 
 A window stream reads the log in micro-batches.  Its watermark after a batch is
 the greatest event time seen so far minus the delay, and a reading is dropped
-when its window's end is at or before the watermark left by earlier batches.
+when its window's end is at or before the watermark left by earlier batches
+(see :func:`flag_drops` for the exact batch Spark takes it from).
 Here micro-batches are cut from the log by arrival time (one per ``trigger``
 interval, as a stream polling the log at that rate would see it), and the
 watermark before each batch is a running maximum over the batches, one row per
@@ -19,23 +20,39 @@ from sensorlake.feeds import FEEDS, WINDOW_SECONDS
 from sensorlake.operators.decode import decode_keys
 
 
+def flag_drops(readings: DataFrame, *, delay_seconds: int = 600, trigger_seconds: int = 60,
+               window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Adds ``dropped`` to readings (topic, arrival, timestamp, ...) with an event time.
+
+    Spark evicts state with the watermark computed at the start of a micro-batch
+    (greatest event time of all earlier batches minus the delay) but checks
+    arriving rows against the watermark of the batch before, so rows of the last
+    batch before a window closes still count.  With data in every micro-batch,
+    a reading is therefore dropped when its window's end is at or before the
+    greatest event time of the batches up to two before its own, minus the delay.
+    """
+    us = 1_000_000
+    d = readings.withColumn("_batch", F.floor(F.unix_micros("arrival") / F.lit(trigger_seconds * us))) \
+                .withColumn("_event_us", F.unix_micros("timestamp"))
+    per_batch = d.groupBy("topic", "_batch").agg(F.max("_event_us").alias("_batch_max"))
+    earlier = Window.partitionBy("topic").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)
+    marks = per_batch.select("topic", "_batch",
+                             (F.max("_batch_max").over(earlier) - F.lit(delay_seconds * us)).alias("_mark_us"))
+    win_us = window_seconds * us
+    window_end = (F.floor(F.col("_event_us") / F.lit(win_us)) + 1) * F.lit(win_us)
+    dropped = F.col("_mark_us").isNotNull() & (window_end <= F.col("_mark_us"))
+    behind = F.col("_mark_us").isNotNull() & (F.col("_event_us") < F.col("_mark_us")) & ~dropped
+    return (d.join(marks, ["topic", "_batch"]).withColumn("dropped", dropped).withColumn("late_kept", behind)
+            .drop("_batch", "_event_us", "_mark_us"))
+
+
 def watermark_drops(messages: DataFrame, feeds=FEEDS, *, delay_seconds: int = 600,
                     trigger_seconds: int = 60, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Per topic and station: readings with an event time, readings dropped, and late readings kept."""
     d = decode_keys(messages, feeds, keep_log_position=True).where(F.col("timestamp").isNotNull())
-    d = d.select("topic", "station",
-                 F.floor(F.unix_micros("arrival") / F.lit(trigger_seconds * 1_000_000)).alias("batch"),
-                 F.unix_micros("timestamp").alias("event_us"))
-    per_batch = d.groupBy("topic", "batch").agg(F.max("event_us").alias("batch_max"))
-    earlier = Window.partitionBy("topic").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("topic", "batch",
-                             (F.max("batch_max").over(earlier) - F.lit(delay_seconds * 1_000_000)).alias("mark_us"))
-    win_us = window_seconds * 1_000_000
-    window_end = (F.floor(F.col("event_us") / F.lit(win_us)) + 1) * F.lit(win_us)
-    j = d.join(marks, ["topic", "batch"])
-    dropped = F.col("mark_us").isNotNull() & (window_end <= F.col("mark_us"))
-    behind = F.col("mark_us").isNotNull() & (F.col("event_us") < F.col("mark_us")) & ~dropped
-    return j.groupBy("topic", "station").agg(
+    flagged = flag_drops(d.select("topic", "station", "arrival", "timestamp"), delay_seconds=delay_seconds,
+                         trigger_seconds=trigger_seconds, window_seconds=window_seconds)
+    return flagged.groupBy("topic", "station").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(dropped, 1)).alias("dropped"),
-        F.count(F.when(behind, 1)).alias("late_kept"))
+        F.count(F.when(F.col("dropped"), 1)).alias("dropped"),
+        F.count(F.when(F.col("late_kept"), 1)).alias("late_kept"))
