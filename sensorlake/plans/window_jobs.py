@@ -8,7 +8,7 @@ from sensorlake.feeds import AIR, EARTH, FEEDS, WATER
 from sensorlake.operators import reports as R
 from sensorlake.operators import windows as W
 from sensorlake.operators.forecast import forecast
-from sensorlake.session import run_dir
+from sensorlake.session import run_dir, run_together
 from sensorlake.sources.catalog import messages
 from sensorlake.streaming.jobs import SensorTables, table_row_counts
 
@@ -138,8 +138,7 @@ def replay_tables(spark: SparkSession, data_dir: str, root: str) -> SensorTables
     """
     tables = SensorTables(root)
     windows = W.feed_windows(messages(spark, data_dir)).checkpoint()
-    for f in FEEDS:
-        tables.table(f.name).replace(W.one_feed(windows, f))
+    run_together(*[lambda f=f: tables.table(f.name).replace(W.one_feed(windows, f)) for f in FEEDS])
     parts = [tables.table(n).read(spark) for n in ("earth", "air", "water")]
     tables.table("unified").replace(W.unify(*parts))
     return tables

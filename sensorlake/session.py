@@ -51,3 +51,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def run_together(*actions):
+    """Run independent Spark actions as concurrent jobs and return their results in order.
+
+    Each action is submitted from its own thread, so jobs that cannot fill the
+    cluster on their own (one table per feed, say) share it instead of queueing.
+    The first error is raised after all actions have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
