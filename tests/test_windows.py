@@ -106,3 +106,30 @@ def test_plans_have_no_python_udf_and_no_cartesian_product(spark, small_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_window_means_shuffle_once_after_a_partial_aggregate(spark, small_dir):
+    from sensorlake.operators.decode import decode_keys
+    log = messages(spark, small_dir)
+    for df in (W.feed_window_avg(log, AIR), W.window_keys(log)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert "partial_" in plan or "HashAggregate(keys=[topic" in plan
+    parsed = decode_keys(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert parsed.count("from_json") == 1
+
+
+def test_hot_station_keeps_whole_results(spark):
+    # Made-up log where one station sends a third of all readings.
+    readings = []
+    for i in range(300):
+        readings.append((AIR, "HOT", at(0, i % 10, i % 60), float(i)))
+    for s in range(20):
+        for i in range(30):
+            readings.append((AIR, f"A{s}", at(0, i % 10, i), 1.0))
+    log = message_log(spark, readings)
+    rows = {(r.start_time, r.station): r.temperature for r in W.feed_window_avg(log, AIR).collect()}
+    hot = [v for (t, s), v in rows.items() if s == "HOT"]
+    assert len(hot) == 2 and sum(1 for (t, s) in rows if s != "HOT") == 40
+    first = [float(i) for i in range(300) if i % 10 < 5]
+    assert rows[(at(0, 0), "HOT")] == pytest.approx(sum(first) / len(first))
