@@ -23,11 +23,21 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+# White space JSON allows between tokens.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def ends_as_object(text: Column) -> Column:
+    """False when text follows the value's last closing brace (Spark's parser would ignore it)."""
+    return F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
+
+
 def decode_struct(text: Column, fields: list[tuple[str, T.DataType]]) -> Column:
     """``from_json`` of ``text`` into the given fields plus a corrupt-record marker."""
     schema = T.StructType([T.StructField(n, t) for n, t in fields]
                           + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.when(ends_as_object(text), parsed)
 
 
 def payload_map(text: Column) -> Column:
@@ -37,7 +47,7 @@ def payload_map(text: Column) -> Column:
     their JSON text.  Spark writes bare non-finite numbers as quoted text; those
     quotes are removed so NaN reads ``NaN``.
     """
-    raw = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+    raw = F.when(ends_as_object(text), F.from_json(text, T.MapType(T.StringType(), T.StringType())))
     quoted = [f'"{s}"' for s in NON_FINITE]
     return F.transform_values(
         raw, lambda k, v: F.when(v.isin(*quoted), F.regexp_replace(v, '"', "")).otherwise(v))
@@ -67,8 +77,7 @@ def is_bad_json(decoded: Column, text: Column, field_names: list[str]) -> Column
     for n in field_names:
         all_null = all_null & decoded[n].isNull()
     suspect = decoded.isNull() | (decoded[CORRUPT].isNotNull() & all_null)
-    return F.when(suspect, F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNull()) \
-        .otherwise(F.lit(False))
+    return F.when(suspect, payload_map(text).isNull()).otherwise(F.lit(False))
 
 
 def encode_value(time_text: Column, station: Column, measures: list[tuple[str, Column]]) -> Column:

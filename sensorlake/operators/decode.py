@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.feeds import FEEDS, WINDOW_SECONDS, FeedSpec, union_measures
-from sensorlake.functions.payload import (decode_struct, is_bad_json, measure_field, payload_map,
-                                          value_text)
+from sensorlake.functions.payload import (decode_struct, ends_as_object, is_bad_json, measure_field,
+                                          payload_map, value_text)
 from sensorlake.functions.times import parse_event_time
 
 
@@ -63,8 +63,9 @@ def decode_keys(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool = F
     src = messages.where(F.col("topic").isin(*[f.topic for f in feeds]))
     schema = T.StructType([T.StructField("station", T.StringType()), T.StructField("time", T.StringType())])
     pos = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival")] if keep_log_position else []
-    parsed = src.select(F.col("topic"), *pos,
-                        F.inline(F.array(F.struct(F.from_json(value_text(F.col("value")), schema).alias("_j")))))
+    text = value_text(F.col("value"))
+    keys = F.when(ends_as_object(text), F.from_json(text, schema))
+    parsed = src.select(F.col("topic"), *pos, F.inline(F.array(F.struct(keys.alias("_j")))))
     return parsed.select("topic", *[c for c in ("partition", "offset", "arrival") if keep_log_position],
                          F.col("_j.station").alias("station"), F.col("_j.time").alias("time"),
                          parse_event_time(F.col("_j.time")).alias("timestamp"))

@@ -106,7 +106,3 @@ def weighted_report(windows: DataFrame, r: ReportSpec, counts: DataFrame | None
     g = rows.groupBy(key.alias(r.key_name)).agg(*aggs)
     return _order(g, r.key_name)
 
-
-__all__ = ["ReportSpec", "AIR_PROFILE", "WATER_PROFILE", "EARTH_PROFILE", "station_profile",
-           "daily_profile", "daily_trend", "direct_report", "weighted_report", "weights",
-           "EARTH", "WATER", "AIR"]

@@ -70,6 +70,8 @@ ODD_VALUES = [
     b'{"time": "", "station": null, "pH": true, "DO": [1], "temperature": {"a": 1}, "salinity": -1e999}',
     b'{"station": "W2", "pH": 1, "pH": 2}',
     b'{"note": "\\"pH\\": \\"NaN\\"", "pH": NaN, "time": "2024-05-01T00:00:05", "station": "W3"}',
+    b'{"time": "2024-05-01T00:00:05", "station": "W4", "pH": 1} trailing',
+    b'{"time": "2024-05-01T00:00:05", "station": "W5", "pH": 2}\n',
 ]
 
 

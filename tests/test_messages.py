@@ -3,7 +3,7 @@ import math
 
 import pyarrow.parquet as pq
 
-from sensorlake.feeds import FEEDS, union_measures
+from sensorlake.feeds import FEEDS
 from sensorlake.operators.decode import decode_feeds
 from sensorlake.operators.windows import feed_windows
 from sensorlake.plans import message_jobs as M
@@ -87,7 +87,6 @@ def test_payload_fields_and_inspect(spark, small_dir):
 
 
 def test_sketches_within_bounds(spark, odd_dir):
-    import pandas as pd
     d = decode_feeds(messages(spark, odd_dir)).where("timestamp is not null").toPandas()
     d["day"] = d.timestamp.dt.date
     exact = d[d.station.notna()].groupby(["topic", "day"]).station.nunique()
