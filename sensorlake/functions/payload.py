@@ -28,8 +28,12 @@ JSON_WHITESPACE = " \t\n\r"
 
 
 def ends_as_object(text: Column) -> Column:
-    """False when text follows the value's last closing brace (Spark's parser would ignore it)."""
-    return F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
+    """False when text follows the value's last closing brace (Spark's parser would ignore it).
+
+    The common case is a constant-time look at the last byte; only values that
+    do not end in a brace are searched for one followed by white space.
+    """
+    return text.endswith("}") | text.rlike(f"}}[{JSON_WHITESPACE}]*$")
 
 
 def decode_struct(text: Column, fields: list[tuple[str, T.DataType]]) -> Column:

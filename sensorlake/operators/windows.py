@@ -51,16 +51,39 @@ def feed_window_avg(messages: DataFrame, f: FeedSpec, size: str = WINDOW) -> Dat
     return one_feed(feed_windows(messages, (f,), size), f)
 
 
-def unify(earth: DataFrame, air: DataFrame, water: DataFrame) -> DataFrame:
+def salt_buckets_for(counts: DataFrame, rows_per_task: int = 2_000_000, most: int = 4096) -> int:
+    """How many buckets to split each window's air rows into, from :func:`station_counts`.
+
+    A window yields E x A x W unified rows, all in one task when the join key is
+    the window alone; splitting the air rows into S buckets (and copying the
+    earth and water rows into each) spreads the busiest window over S tasks.
+    """
+    worst = counts.agg(F.max("unified_rows")).first()[0] or 0
+    return int(max(1, min(most, -(-worst // rows_per_task))))
+
+
+def unify(earth: DataFrame, air: DataFrame, water: DataFrame, salt_buckets: int = 1) -> DataFrame:
     """The unified table from the three window tables, joined on window start only.
 
     Bounds come from the earth row; stations and measures are prefixed by feed.
-    Each side is shuffled once on start_time; adaptive execution broadcasts a
+    Each side is shuffled once on the join key; adaptive execution broadcasts a
     side at run time only when its measured size is under the broadcast limit.
+    With ``salt_buckets`` S > 1 the key is (window start, bucket): each air row
+    goes to the bucket of its station's hash and the earth and water rows are
+    copied into all S buckets, so every triple is still produced exactly once.
     """
-    e, a, w = earth.alias("e"), air.alias("a"), water.alias("w")
-    joined = (e.join(a, F.col("e.start_time") == F.col("a.start_time"))
-              .join(w, F.col("e.start_time") == F.col("w.start_time")))
+    if salt_buckets > 1:
+        buckets = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+        earth = earth.withColumn("_bucket", buckets)
+        water = water.withColumn("_bucket", buckets)
+        air = air.withColumn("_bucket", F.pmod(F.xxhash64("station"), F.lit(salt_buckets)).cast("int"))
+        e, a, w = earth.alias("e"), air.alias("a"), water.alias("w")
+        joined = (e.join(a, (F.col("e.start_time") == F.col("a.start_time")) & (F.col("e._bucket") == F.col("a._bucket")))
+                  .join(w, (F.col("e.start_time") == F.col("w.start_time")) & (F.col("e._bucket") == F.col("w._bucket"))))
+    else:
+        e, a, w = earth.alias("e"), air.alias("a"), water.alias("w")
+        joined = (e.join(a, F.col("e.start_time") == F.col("a.start_time"))
+                  .join(w, F.col("e.start_time") == F.col("w.start_time")))
     cols = [F.col("e.start_time").alias("start_time"), F.col("e.end_time").alias("end_time"),
             F.col("e.station").alias("earth_station"), F.col("a.station").alias("air_station"),
             F.col("w.station").alias("water_station")]
@@ -73,9 +96,15 @@ def unified_from_windows(windows: DataFrame) -> DataFrame:
     return unify(one_feed(windows, EARTH), one_feed(windows, AIR), one_feed(windows, WATER))
 
 
-def unified_from_log(messages: DataFrame, size: str = WINDOW) -> DataFrame:
-    """The unified table from the log, each feed decoded with only its own fields."""
-    return unify(*(feed_window_avg(messages, f, size) for f in (EARTH, AIR, WATER)))
+def unified_from_log(messages: DataFrame, size: str = WINDOW, salt_buckets: int | None = None) -> DataFrame:
+    """The unified table from the log, each feed decoded with only its own fields.
+
+    Unless given, the salt bucket count comes from a pass that decodes only
+    station and time and counts the stations of every window.
+    """
+    if salt_buckets is None:
+        salt_buckets = salt_buckets_for(station_counts(window_keys(messages, size=size)))
+    return unify(*(feed_window_avg(messages, f, size) for f in (EARTH, AIR, WATER)), salt_buckets=salt_buckets)
 
 
 def join_earth_air(earth: DataFrame, air: DataFrame) -> DataFrame:

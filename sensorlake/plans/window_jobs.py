@@ -140,7 +140,8 @@ def replay_tables(spark: SparkSession, data_dir: str, root: str) -> SensorTables
     windows = W.feed_windows(messages(spark, data_dir)).checkpoint()
     run_together(*[lambda f=f: tables.table(f.name).replace(W.one_feed(windows, f)) for f in FEEDS])
     parts = [tables.table(n).read(spark) for n in ("earth", "air", "water")]
-    tables.table("unified").replace(W.unify(*parts))
+    buckets = W.salt_buckets_for(W.station_counts(windows))
+    tables.table("unified").replace(W.unify(*parts, salt_buckets=buckets))
     return tables
 
 

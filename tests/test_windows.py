@@ -133,3 +133,18 @@ def test_hot_station_keeps_whole_results(spark):
     assert len(hot) == 2 and sum(1 for (t, s) in rows if s != "HOT") == 40
     first = [float(i) for i in range(300) if i % 10 < 5]
     assert rows[(at(0, 0), "HOT")] == pytest.approx(sum(first) / len(first))
+
+
+@pytest.mark.parametrize("buckets", [2, 7])
+def test_salted_unified_join_gives_the_same_rows(spark, odd_dir, buckets):
+    log = messages(spark, odd_dir)
+    plain = W.unified_from_log(log, salt_buckets=1)
+    salted = W.unified_from_log(log, salt_buckets=buckets)
+    rows = lambda df: sorted(repr(tuple(r)) for r in df.collect())
+    assert rows(salted) == rows(plain)
+
+
+def test_salt_buckets_follow_the_busiest_window(spark):
+    counts = spark.createDataFrame([(1, 10), (2, 4_500_000)], "start_time int, unified_rows long")
+    assert W.salt_buckets_for(counts, rows_per_task=2_000_000) == 3
+    assert W.salt_buckets_for(counts.where("unified_rows < 100")) == 1
