@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.feeds import FEEDS, WINDOW_SECONDS, FeedSpec, union_measures
-from sensorlake.functions.payload import (decode_struct, ends_as_object, is_bad_json, measure_field,
-                                          payload_map, value_text)
+from sensorlake.functions.payload import (CORRUPT, decode_struct, is_bad_json, measure_field, payload_map,
+                                          value_text)
 from sensorlake.functions.times import parse_event_time
 
 
@@ -57,18 +57,22 @@ def decode_keys(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool = F
 
     Station and time come out exactly as :func:`decode_feeds` gives them (a
     value that is not one JSON object leaves both null); skipping the measures
-    makes this the cheaper pass for counts, coverage and lateness.
+    makes this the cheaper pass for counts, coverage, lateness and quarantine.
+    Both fields are read as text, which any JSON value converts to, so the
+    corrupt-record marker is set only when the value is not one JSON object:
+    ``bad_json`` is exact here too.
     """
     feeds = tuple(feeds)
     src = messages.where(F.col("topic").isin(*[f.topic for f in feeds]))
-    schema = T.StructType([T.StructField("station", T.StringType()), T.StructField("time", T.StringType())])
-    pos = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival")] if keep_log_position else []
-    text = value_text(F.col("value"))
-    keys = F.when(ends_as_object(text), F.from_json(text, schema))
+    pos = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival"), F.col("value")] \
+        if keep_log_position else []
+    keys = decode_struct(value_text(F.col("value")), [("station", T.StringType()), ("time", T.StringType())])
     parsed = src.select(F.col("topic"), *pos, F.inline(F.array(F.struct(keys.alias("_j")))))
-    return parsed.select("topic", *[c for c in ("partition", "offset", "arrival") if keep_log_position],
-                         F.col("_j.station").alias("station"), F.col("_j.time").alias("time"),
-                         parse_event_time(F.col("_j.time")).alias("timestamp"))
+    j = F.col("_j")
+    return parsed.select("topic", *[c for c in ("partition", "offset", "arrival", "value") if keep_log_position],
+                         j["station"].alias("station"), j["time"].alias("time"),
+                         parse_event_time(j["time"]).alias("timestamp"),
+                         (j.isNull() | j[CORRUPT].isNotNull()).alias("bad_json"))
 
 
 def decode_feed(messages: DataFrame, f: FeedSpec) -> DataFrame:
@@ -83,7 +87,7 @@ def quarantine(messages: DataFrame, feeds=FEEDS) -> DataFrame:
     ``bad_time`` when the event time is missing or unparsable.  These are
     exactly the records that fall in no window.
     """
-    d = decode_feeds(messages, feeds, keep_log_position=True)
+    d = decode_keys(messages, feeds, keep_log_position=True)
     reason = F.when(F.col("bad_json"), F.lit("bad_json")).when(F.col("timestamp").isNull(), F.lit("bad_time"))
     return (d.select("topic", "partition", "offset", reason.alias("reason"), "value")
             .where(F.col("reason").isNotNull()))

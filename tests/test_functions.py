@@ -120,3 +120,14 @@ def test_encoding_then_decoding_returns_the_readings(spark, readings):
         assert w[0] == g[0] and w[1] == g[1]
         for a, b in zip(w[2:], g[2:]):
             assert (math.isnan(a) and math.isnan(b)) or a == b
+
+
+def test_light_decoding_flags_the_same_bad_values(spark):
+    from sensorlake.operators.decode import decode_keys
+    log = spark.createDataFrame([(WATER.topic, v, 0, i) for i, v in enumerate(ODD_VALUES)],
+                                "topic string, value binary, partition int, offset long")
+    log = log.withColumn("timestamp", F.current_timestamp())
+    rows = {r.offset: r for r in decode_keys(log, (WATER,), keep_log_position=True).collect()}
+    for i, v in enumerate(ODD_VALUES):
+        exp = decode_value(v, WATER.measures)
+        assert (rows[i].bad_json, rows[i].station, rows[i].timestamp) == (exp["bad_json"], exp["station"], exp["timestamp"]), v
