@@ -9,16 +9,14 @@ links with nothing.  Two documents link when 100 * |intersection| >= percent * |
    that, at least one part is the same in both; sets that share a part are
    candidates.  Candidates form blocks, and every possible link lies in one block.
 3. In a block, an inverted index answers a T-occurrence search for each set: its
-   short lists are heap-merged, its long ones only probed by binary search for the
-   survivors, and sets that reach the required overlap link.
+   short lists are merged, its long ones only probed by binary search for the sets that
+   can still reach the required overlap, and those that do reach it link.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +27,9 @@ from sensorlake.llm.keys import components, key_filter, passes, stored
 from sensorlake.llm.text import as_long, mix, slices, split_words, text_bytes
 
 #: Shingles that one search task holds; a larger block is searched in pairs of parts.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
+#: What probing one list costs against merging it; divides a set's lists into short and long.
+PROBE_COST = 0.1
 #: Empty parts that a set may have before these count as parts too.
 SPARE = 2
 #: Sizes at which bands of set sizes begin, each 1.4 times the last.
@@ -90,40 +90,37 @@ def _links(nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent:
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     nodes, sets, side = nodes[order], [sets[i] for i in order], side[order]
     sizes = np.array([len(s) for s in sets])
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     by = np.argsort(flat, kind="stable")
     flat, owner = flat[by], owner[by]
-    begin = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-    lengths, values = np.diff(np.r_[begin, len(flat)]), flat[begin]
-    group = np.arange(len(sets))
-    two = bool(side.any())
+    begin = np.r_[np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]]), len(flat)]
+    values, lengths = flat[begin[:-1]], np.diff(begin)
+    places = np.repeat(np.arange(len(values)), lengths) * len(sets) + owner  # every (list, set), in order
+    group, two = np.arange(len(sets)), bool(side.any())
     for q in range(1, len(sets)):
         need = -(-percent * int(sizes[q]) // 100)
-        at = np.searchsorted(values, sets[q])
-        at = at[np.argsort(lengths[at], kind="stable")]
-        cut = len(at) - need + 1  # a set in none of these lists can't reach the overlap
-        least = int(np.searchsorted(sizes, need))
-        short = []
-        for x in at[:cut].tolist():
-            if lengths[x] > 1:
-                docs = owner[begin[x]:begin[x] + lengths[x]]
-                docs = docs[np.searchsorted(docs, least):np.searchsorted(docs, q)]
-                docs = docs[(group[docs] != group[q]) & ((side[docs] != side[q]) | (not two))]
-                if len(docs):
-                    short.append(docs.tolist())
-        for c, hits in groupby(heapq.merge(*short)):
-            if group[c] == group[q]:
-                continue
-            seen, union = sum(1 for _ in hits), int(sizes[q] + sizes[c])
-            left = len(at) - cut
-            for x in at[cut:].tolist():
-                if 100 * (seen + left) < percent * (union - seen - left):
-                    break
-                docs = owner[begin[x]:begin[x] + lengths[x]]
-                k = int(np.searchsorted(docs, c))
-                seen += k < len(docs) and docs[k] == c
-                left -= 1
-            if 100 * seen >= percent * (union - seen):
+        lists = np.searchsorted(values, sets[q])
+        lists = lists[np.argsort(lengths[lists], kind="stable")]
+        longest = int(lengths[lists[-1]])
+        if longest == 1:
+            continue
+        cut = len(lists) - int(need / (PROBE_COST * np.log2(longest) + 1))
+        seen = np.bincount(np.concatenate([owner[begin[x]:begin[x + 1]] for x in lists[:cut].tolist()]), minlength=q)[:q]
+        # The overlap that each smaller set must reach, and what the long lists can still add.
+        target, left = -(-percent * (sizes[:q] + sizes[q]) // (100 + percent)), len(lists) - cut
+        open_ = np.flatnonzero((seen + left >= target) & (sizes[:q] >= need) & (group[:q] != group[q]) & ((side[:q] != side[q]) | (not two)))
+        seen, target = seen[open_], target[open_]
+        for x in lists[cut:].tolist():
+            if not len(open_):
+                break
+            at = np.searchsorted(places, x * len(sets) + open_)
+            seen = seen + (places[np.minimum(at, len(places) - 1)] == x * len(sets) + open_)
+            left -= 1
+            can = seen + left >= target
+            if not can.all():
+                open_, seen, target = open_[can], seen[can], target[can]
+        for c in open_.tolist():
+            if group[c] != group[q]:
                 group[group == group[c]] = group[q]
                 yield int(nodes[q]), int(nodes[c])
 
