@@ -25,23 +25,33 @@ def value_text(value: Column) -> Column:
 
 # White space JSON allows between tokens.
 JSON_WHITESPACE = " \t\n\r"
+STRICT = {"allowSingleQuotes": "false"}
 
 
-def ends_as_object(text: Column) -> Column:
-    """False when text follows the value's last closing brace (Spark's parser would ignore it).
+def is_one_object(text: Column) -> Column:
+    """False when the text holds more than one JSON value, which Spark's parser would ignore after the first.
 
-    The common case is a constant-time look at the last byte; only values that
-    do not end in a brace are searched for one followed by white space.
+    Most values end in their only closing brace, which two cheap looks at the text
+    show.  Only those with more braces are parsed as the first of two array elements,
+    which fails unless the value is complete in itself.
     """
-    return text.endswith("}") | text.rlike(f"}}[{JSON_WHITESPACE}]*$")
+    ends = text.endswith("}") | text.rlike(f"}}[{JSON_WHITESPACE}]*$")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), "array<map<string,string>>", STRICT)
+    alone = (F.size(pair) == 2) & pair[0].isNotNull() & F.coalesce(pair[1]["_end"] == "1", F.lit(False))
+    return ends & F.when(text.rlike(r"\}[^}]*\}"), F.coalesce(alone, F.lit(False))).otherwise(F.lit(True))
 
 
 def decode_struct(text: Column, fields: list[tuple[str, T.DataType]]) -> Column:
     """``from_json`` of ``text`` into the given fields plus a corrupt-record marker."""
     schema = T.StructType([T.StructField(n, t) for n, t in fields]
                           + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    return F.when(ends_as_object(text), parsed)
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"} | STRICT)
+    return F.when(is_one_object(text), parsed)
+
+
+def top_level_text(text: Column) -> Column:
+    """Top-level fields as Spark writes them: strings bare, non-finite numbers in quotes."""
+    return F.from_json(text, T.MapType(T.StringType(), T.StringType()), STRICT)
 
 
 def payload_map(text: Column) -> Column:
@@ -51,7 +61,7 @@ def payload_map(text: Column) -> Column:
     their JSON text.  Spark writes bare non-finite numbers as quoted text; those
     quotes are removed so NaN reads ``NaN``.
     """
-    raw = F.when(ends_as_object(text), F.from_json(text, T.MapType(T.StringType(), T.StringType())))
+    raw = F.when(is_one_object(text), top_level_text(text))
     quoted = [f'"{s}"' for s in NON_FINITE]
     return F.transform_values(
         raw, lambda k, v: F.when(v.isin(*quoted), F.regexp_replace(v, '"', "")).otherwise(v))
@@ -61,11 +71,11 @@ def measure_field(decoded: Column, text: Column, name: str) -> Column:
     """A decoded measure, null when the JSON held it as a quoted string.
 
     Spark's JSON reader turns the quoted strings "NaN" and "Infinity" into numbers;
-    the raw text is only consulted for such values, so the check costs nothing on
+    the value is only parsed again for such numbers, so the check costs nothing on
     ordinary rows.
     """
     v = decoded[name]
-    quoted = text.rlike(f'"{name}"\\s*:\\s*"')
+    quoted = ~top_level_text(text)[name].startswith('"')
     non_finite = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
     return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(v)
 

@@ -9,28 +9,44 @@ the feed's columns (``PM2.5`` stored as ``PM2_5``), ``source_file`` and
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.feeds import FeedSpec
 
 
+#: Standard quoting: quotes within a cell are doubled, and a quoted cell may hold line breaks.
+CSV = {"header": True, "inferSchema": False, "escape": '"', "multiLine": True, "enforceSchema": False}
+
+
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same header line together."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return [[unquote(x) for x in r.files] for r in groups.toLocalIterator()]
+
+
 def read_logger_csv(spark: SparkSession, path: str, f: FeedSpec) -> DataFrame:
-    """Read one feed's logger files under ``path``; raise when a required header is missing.
+    """Read one feed's logger files under ``path``; raise when a file lacks a required header.
 
-    No schema is given to the reader: Spark binds a given schema by position,
-    while logger columns must be found by name.  ``line_no`` keeps record order
-    within a file: Spark reads a file's splits in order and numbers rows
-    upward within each split.
+    Spark binds columns by position, while logger columns must be found by name, so
+    files are read together only when their headers are equal.  ``line_no`` keeps
+    record order within a file.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("enforceSchema", False).option("mode", "PERMISSIVE").csv(path))
-    required = [f.time_header, f.station_header, *f.headers]
-    missing = [h for h in required if h not in raw.columns]
-    if missing:
-        raise ValueError(f"{f.name} logger files lack required headers {missing}")
-    cols = [F.col(f"`{h}`").alias(t) for h, t in
-            zip([f.time_header, f.station_header, *f.headers],
-                [f.time_header, f.station_header, *f.table_headers])]
-    return raw.select(*cols, F.col("_metadata.file_path").alias("source_file"),
-                      F.monotonically_increasing_id().alias("line_no"))
+    names = [f.time_header, f.station_header, *f.headers]
+    columns = [F.col(f"`{h}`").alias(t) for h, t in zip(names, [f.time_header, f.station_header, *f.table_headers])]
+    parts = []
+    for files in files_by_header(spark, path):
+        raw = spark.read.options(**CSV).csv(files)
+        missing = [h for h in names if h not in raw.columns]
+        if missing:
+            raise ValueError(f"{f.name} logger files lack required headers {missing}: {files[0]}")
+        parts.append(raw.select(*columns, F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("line_no")))
+    if not parts:
+        raise FileNotFoundError(f"no {f.name} logger files under {path}")
+    return reduce(DataFrame.union, parts)

@@ -58,6 +58,12 @@ def test_event_time_rejects_fractions_zones_and_blanks(spark):
 
 # Made-up message values covering each decoding rule.
 ODD_VALUES = [
+    b'{"station": "W1", "pH": 7.0}{"station": "W2"}',
+    b'{"station": "W1", "pH": 7.0},{"station": "W2"}',
+    b'{"station": "W1", "pH": 7.0} junk }',
+    b"{'station': 'W1', 'pH': 7.0}",
+    b'{"x": {"pH": "a"}, "time": "2024-05-01T00:00:05", "station": "W1", "pH": NaN}',
+    b'{"time": "2024-05-01T00:00:05", "station": "W}1}", "note": "}{", "pH": 7.0} \n',
     b'{"time": "2024-05-01T00:00:05", "station": "W1", "pH": 7.25, "DO": 0.0, "temperature": 28.5, "salinity": 0.5}',
     b'{"time": "2024-05-01T00:00:05", "station": "W1", "pH": "7.25", "DO": NaN, "temperature": Infinity}',
     b'{"time": "2024-05-01T00:00:05", "station": "W1", "pH": "NaN", "DO": "-Infinity", "temperature": null}',
@@ -93,7 +99,7 @@ def test_decoding_rules(spark):
 
 
 def test_payload_map_keeps_case_and_json_text(spark):
-    df = spark.createDataFrame([(ODD_VALUES[1],), (ODD_VALUES[3],), (ODD_VALUES[5],)], "value binary")
+    df = spark.createDataFrame([(ODD_VALUES[7],), (ODD_VALUES[9],), (ODD_VALUES[11],)], "value binary")
     maps = [r.m for r in df.select(payload_map(F.col("value").cast("string")).alias("m")).collect()]
     assert maps[0]["pH"] == "7.25" and maps[0]["DO"] == "NaN" and maps[0]["temperature"] == "Infinity"
     assert "PH" in maps[1] and "do" in maps[1]

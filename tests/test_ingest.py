@@ -105,3 +105,12 @@ def test_ingest_round_trip(spark, small_dir):
         normalized = collections.Counter(
             (r.time, r.station, *[_key(r[m]) for m in f.measures]) for r in J.normalize_feed(spark, small_dir, f).collect())
         assert decoded == normalized
+
+
+def test_logger_files_with_quotes_and_other_column_orders(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as a, open(f"{scratch}/b.csv", "w") as b:
+        a.write('Time,Station,pH,DO,Temperature,Salinity,Logger_Note\n01/05/2024 00:00:00, W1 ,7,1,2,3,"said ""no"", then\nleft"\n')
+        b.write('Station,Salinity,Temperature,DO,pH,Time\nW2,3,2,1,7,01/05/2024 00:00:15\n')
+    rows = read_logger_csv(spark, scratch, WATER).collect()
+    assert sorted((r.Time, r.Station, r.pH, r.DO, r.Temperature, r.Salinity) for r in rows) == [
+        ("01/05/2024 00:00:00", " W1 ", "7", "1", "2", "3"), ("01/05/2024 00:00:15", "W2", "7", "1", "2", "3")]
