@@ -37,7 +37,8 @@ def is_one_object(text: Column) -> Column:
     """
     ends = text.endswith("}") | text.rlike(f"}}[{JSON_WHITESPACE}]*$")
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), "array<map<string,string>>", STRICT)
-    alone = (F.size(pair) == 2) & pair[0].isNotNull() & F.coalesce(pair[1]["_end"] == "1", F.lit(False))
+    # Through a one-element array, so that the value is parsed once for the three looks at it.
+    alone = F.transform(F.array(pair), lambda p: (F.size(p) == 2) & p[0].isNotNull() & (p[1]["_end"] == "1"))[0]
     return ends & F.when(text.rlike(r"\}[^}]*\}"), F.coalesce(alone, F.lit(False))).otherwise(F.lit(True))
 
 

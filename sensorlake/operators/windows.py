@@ -8,11 +8,14 @@ E x A x W rows, and a window missing from any feed gives none.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.feeds import AIR, EARTH, FEEDS, WATER, WINDOW, FeedSpec, union_measures
 from sensorlake.operators.decode import decode_feeds, decode_keys
+from sensorlake.session import shared_dir
 
 
 def window_means(readings: DataFrame, measures: list[str], *, by: tuple[str, ...] = (),
@@ -51,39 +54,48 @@ def feed_window_avg(messages: DataFrame, f: FeedSpec, size: str = WINDOW) -> Dat
     return one_feed(feed_windows(messages, (f,), size), f)
 
 
-def salt_buckets_for(counts: DataFrame, rows_per_task: int = 2_000_000, most: int = 4096) -> int:
-    """How many buckets to split each window's air rows into, from :func:`station_counts`.
+#: Joined rows that one part of a window yields, about.
+PART_ROWS = 1_000_000
+
+
+def split_windows(earth: DataFrame, air: DataFrame, *others: DataFrame, part_rows: int = PART_ROWS) -> list[DataFrame]:
+    """The tables with ``_e`` and ``_a``, which with start_time make a join key of even parts.
 
-    A window yields E x A x W unified rows, all in one task when the join key is
-    the window alone; splitting the air rows into S buckets (and copying the
-    earth and water rows into each) spreads the busiest window over S tasks.
+    All stations of a window meet, so a window's rows multiply.  Each window is dealt to
+    a grid whose size follows from its own station counts: earth rows go to a row of
+    the grid and air rows to a column by station, and other rows to every cell, so
+    every combination meets exactly once.  Windows that a table lacks are left out.
     """
-    worst = counts.agg(F.max("unified_rows")).first()[0] or 0
-    return int(max(1, min(most, -(-worst // rows_per_task))))
+    tables = [earth, air, *others]
+    counts = reduce(lambda x, y: x.join(y, "start_time"),
+                    [t.groupBy("start_time").agg(F.count(F.lit(1)).alias(f"_n{i}")) for i, t in enumerate(tables)])
+    rows = reduce(lambda x, y: x * y, [F.col(f"_n{i}").cast("double") for i in range(len(tables))])
+    parts = F.ceil(rows / part_rows)
+    columns = F.least("_n1", parts)
+    grid = counts.select("start_time", F.least("_n0", F.ceil(parts / columns)).alias("_rows"), columns.alias("_columns"))
+
+    def deal(table: DataFrame, row, column) -> DataFrame:
+        return table.join(grid, "start_time").withColumn("_e", row).withColumn("_a", column).drop("_rows", "_columns")
+
+    every = {n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("_rows", "_columns")}
+    own = {n: F.pmod(F.xxhash64("station"), F.col(n)) for n in ("_rows", "_columns")}
+    return [deal(earth, own["_rows"], every["_columns"]), deal(air, every["_rows"], own["_columns"]),
+            *(deal(t, every["_rows"], every["_columns"]) for t in others)]
 
 
-def unify(earth: DataFrame, air: DataFrame, water: DataFrame, salt_buckets: int = 1) -> DataFrame:
+def _same_part(x: str, y: str):
+    return reduce(lambda p, q: p & q, [F.col(f"{x}.{k}") == F.col(f"{y}.{k}") for k in ("start_time", "_e", "_a")])
+
+
+def unify(earth: DataFrame, air: DataFrame, water: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """The unified table from the three window tables, joined on window start only.
 
-    Bounds come from the earth row; stations and measures are prefixed by feed.
-    Each side is shuffled once on the join key; adaptive execution broadcasts a
-    side at run time only when its measured size is under the broadcast limit.
-    With ``salt_buckets`` S > 1 the key is (window start, bucket): each air row
-    goes to the bucket of its station's hash and the earth and water rows are
-    copied into all S buckets, so every triple is still produced exactly once.
+    Bounds come from the earth row; stations and measures are prefixed by feed.  Busy
+    windows are spread over many tasks (see :func:`split_windows`); the tables are
+    read twice, so give stored ones.
     """
-    if salt_buckets > 1:
-        buckets = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-        earth = earth.withColumn("_bucket", buckets)
-        water = water.withColumn("_bucket", buckets)
-        air = air.withColumn("_bucket", F.pmod(F.xxhash64("station"), F.lit(salt_buckets)).cast("int"))
-        e, a, w = earth.alias("e"), air.alias("a"), water.alias("w")
-        joined = (e.join(a, (F.col("e.start_time") == F.col("a.start_time")) & (F.col("e._bucket") == F.col("a._bucket")))
-                  .join(w, (F.col("e.start_time") == F.col("w.start_time")) & (F.col("e._bucket") == F.col("w._bucket"))))
-    else:
-        e, a, w = earth.alias("e"), air.alias("a"), water.alias("w")
-        joined = (e.join(a, F.col("e.start_time") == F.col("a.start_time"))
-                  .join(w, F.col("e.start_time") == F.col("w.start_time")))
+    e, a, w = (t.alias(n) for t, n in zip(split_windows(earth, air, water, part_rows=part_rows), "eaw"))
+    joined = e.join(a, _same_part("e", "a")).join(w, _same_part("e", "w"))
     cols = [F.col("e.start_time").alias("start_time"), F.col("e.end_time").alias("end_time"),
             F.col("e.station").alias("earth_station"), F.col("a.station").alias("air_station"),
             F.col("w.station").alias("water_station")]
@@ -96,21 +108,21 @@ def unified_from_windows(windows: DataFrame) -> DataFrame:
     return unify(one_feed(windows, EARTH), one_feed(windows, AIR), one_feed(windows, WATER))
 
 
-def unified_from_log(messages: DataFrame, size: str = WINDOW, salt_buckets: int | None = None) -> DataFrame:
-    """The unified table from the log, each feed decoded with only its own fields.
+def stored_windows(messages: DataFrame, feeds=FEEDS, size: str = WINDOW) -> DataFrame:
+    """:func:`feed_windows` computed now, in one pass over the log, and kept in the shared folder."""
+    shared_dir(messages.sparkSession)
+    return feed_windows(messages, feeds, size).checkpoint()
 
-    Unless given, the salt bucket count comes from a pass that decodes only
-    station and time and counts the stations of every window.
-    """
-    if salt_buckets is None:
-        salt_buckets = salt_buckets_for(station_counts(window_keys(messages, size=size)))
-    return unify(*(feed_window_avg(messages, f, size) for f in (EARTH, AIR, WATER)), salt_buckets=salt_buckets)
+
+def unified_from_log(messages: DataFrame, size: str = WINDOW) -> DataFrame:
+    """The unified table from one pass over the log."""
+    return unified_from_windows(stored_windows(messages, size=size))
 
 
-def join_earth_air(earth: DataFrame, air: DataFrame) -> DataFrame:
+def join_earth_air(earth: DataFrame, air: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """Every (earth row, air row) pair with the same window start."""
-    e, a = earth.alias("e"), air.alias("a")
-    return e.join(a, F.col("e.start_time") == F.col("a.start_time")).select(
+    e, a = (t.alias(n) for t, n in zip(split_windows(earth, air, part_rows=part_rows), "ea"))
+    return e.join(a, _same_part("e", "a")).select(
         F.col("e.start_time").alias("start_time"), F.col("e.end_time").alias("end_time"),
         F.col("e.station").alias("earth_station"), F.col("a.station").alias("air_station"))
 

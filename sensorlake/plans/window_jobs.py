@@ -30,8 +30,8 @@ def water_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_earth_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every earth window row paired with every air window row of the same window start."""
-    log = messages(spark, data_dir)
-    return W.join_earth_air(W.feed_window_avg(log, EARTH), W.feed_window_avg(log, AIR))
+    windows = W.stored_windows(messages(spark, data_dir), (EARTH, AIR))
+    return W.join_earth_air(W.one_feed(windows, EARTH), W.one_feed(windows, AIR))
 
 
 def unified_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +137,10 @@ def replay_tables(spark: SparkSession, data_dir: str, root: str) -> SensorTables
     checkpointed to the shared folder so the four writes reuse it.
     """
     tables = SensorTables(root)
-    windows = W.feed_windows(messages(spark, data_dir)).checkpoint()
+    windows = W.stored_windows(messages(spark, data_dir))
     run_together(*[lambda f=f: tables.table(f.name).replace(W.one_feed(windows, f)) for f in FEEDS])
     parts = [tables.table(n).read(spark) for n in ("earth", "air", "water")]
-    buckets = W.salt_buckets_for(W.station_counts(windows))
-    tables.table("unified").replace(W.unify(*parts, salt_buckets=buckets))
+    tables.table("unified").replace(W.unify(*parts))
     return tables
 
 

@@ -116,7 +116,7 @@ def test_window_means_shuffle_once_after_a_partial_aggregate(spark, small_dir):
         assert plan.count("Exchange hashpartitioning") == 1
         assert "partial_" in plan or "HashAggregate(keys=[topic" in plan
     parsed = decode_keys(log)._jdf.queryExecution().optimizedPlan().toString()
-    assert parsed.count("from_json") == 1
+    assert parsed.count("from_json(StructField") == 1
 
 
 def test_hot_station_keeps_whole_results(spark):
@@ -135,16 +135,19 @@ def test_hot_station_keeps_whole_results(spark):
     assert rows[(at(0, 0), "HOT")] == pytest.approx(sum(first) / len(first))
 
 
-@pytest.mark.parametrize("buckets", [2, 7])
-def test_salted_unified_join_gives_the_same_rows(spark, odd_dir, buckets):
-    log = messages(spark, odd_dir)
-    plain = W.unified_from_log(log, salt_buckets=1)
-    salted = W.unified_from_log(log, salt_buckets=buckets)
-    rows = lambda df: sorted(repr(tuple(r)) for r in df.collect())
-    assert rows(salted) == rows(plain)
+@pytest.mark.parametrize("stations", [(30, 1, 20), (1, 25, 12), (6, 7, 8)])
+def test_busy_window_is_split_without_losing_or_repeating_rows(spark, stations):
+    log = message_log(spark, [(f, f"{f.name}{s}", at(0, 1), 1.0) for f, n in zip((EARTH, AIR, WATER), stations) for s in range(n)])
+    parts = [W.one_feed(W.feed_windows(log), f) for f in (EARTH, AIR, WATER)]
+    keys = lambda df: sorted((r.earth_station, r.air_station, r.water_station) for r in df.collect())
+    split = keys(W.unify(*parts, part_rows=40))
+    assert len(set(split)) == len(split) == stations[0] * stations[1] * stations[2]
+    assert split == keys(W.unify(*parts))
+    pairs = W.split_windows(*parts, part_rows=40)[2].select("_e", "_a").distinct().count()
+    assert pairs >= 7
 
 
-def test_salt_buckets_follow_the_busiest_window(spark):
-    counts = spark.createDataFrame([(1, 10), (2, 4_500_000)], "start_time int, unified_rows long")
-    assert W.salt_buckets_for(counts, rows_per_task=2_000_000) == 3
-    assert W.salt_buckets_for(counts.where("unified_rows < 100")) == 1
+def test_unified_table_scans_the_log_once(spark, odd_dir):
+    plan = W.feed_windows(messages(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "FileScan" not in W.unified_from_log(messages(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
