@@ -5,8 +5,8 @@ with fewer words is one shingle, a text without words (or null) has an empty set
 links with nothing.  Two documents link when 100 * |intersection| >= percent * |union|.
 
 1. Documents with equal sets fall together, so copies cost one comparison.
-2. Two sets that link differ in few shingles.  Cut by hash into more parts than
-   that, at least one part is the same in both; sets that share a part are
+2. All sets are put in one order, shingles common in any stretch of the corpus last.  Two
+   sets that link share a shingle among the first few of each, so common passages make no
    candidates.  Candidates form blocks, and every possible link lies in one block.
 3. In a block, an inverted index answers a T-occurrence search for each set: its
    short lists are merged, its long ones only probed by binary search for the sets that
@@ -30,10 +30,8 @@ from sensorlake.llm.text import as_long, mix, slices, split_words, text_bytes
 BLOCK_SHINGLES = 500_000
 #: What probing one list costs against merging it; divides a set's lists into short and long.
 PROBE_COST = 0.1
-#: Empty parts that a set may have before these count as parts too.
-SPARE = 2
-#: Sizes at which bands of set sizes begin, each 1.4 times the last.
-BANDS = np.unique((9 * 1.4 ** np.arange(80)).astype(np.int64))
+#: A shingle is common when so many texts of one slice of the corpus hold it.  This affects speed only.
+COMMON = 4
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -61,25 +59,11 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the set's parts; any two different sets that link have one in common.
-
-    A band of sizes fixes the number of parts.  The larger of two linked sets also
-    cuts itself as the band just below does, where the smaller one may be.
-    """
-    n, keys = len(shingles), []
-    spread = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5DEECE66D)))])
-    for band in {int(np.searchsorted(BANDS, size, "right")) for size in (n, -(-n * percent // 100))}:
-        top = int(BANDS[band]) - 1
-        differ = top * (100 - percent) // percent
-        if not differ:
-            continue
-        count = differ + 1 + SPARE
-        edges = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), np.arange(count + 1))
-        own = mix(spread[edges[1:]] - spread[edges[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 32)))
-        full = edges[1:] > edges[:-1]
-        keys.append(own if count - full.sum() > SPARE else own[full])
-    return np.concatenate(keys) if keys else shingles[:0]
+def first_shingles(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The set's first shingles, of which any two sets that link have one in common; ``common``: a filter's bits."""
+    count = len(shingles) + 1 + -percent * len(shingles) // 100
+    late = passes(common, shingles)
+    return np.concatenate([shingles[~late], shingles[late]])[:count]
 
 
 def _links(nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -135,10 +119,14 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def describe(batches):
         for batch in slices(batches):
-            sets = [(len(s), _digest(s) if len(s) else None) for s in shingle_sets(batch, width)]
+            found = list(shingle_sets(batch, width))
+            sets = [(len(s), _digest(s) if len(s) else None) for s in found]
+            values, times = np.unique(np.concatenate(found), return_counts=True)
+            common = [values[times >= COMMON].view(np.int64), *[None] * (len(sets) - 1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([d for _, d in sets], pa.binary()),
-                 pa.array([d and _node(d) for _, d in sets], pa.int64())], ["doc_id", "n_shingles", "digest", "node"])
+                 pa.array([d and _node(d) for _, d in sets], pa.int64()), pa.array(common, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "node", "common"])
 
     def parts(batches):
         done = set()
@@ -147,7 +135,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             for s in shingle_sets(batch, width):
                 if len(s) and (node := _node(_digest(s))) not in done:
                     done.add(node)
-                    keys.append(part_keys(s, percent))
+                    keys.append(first_shingles(s, percent, common_bits.value))
                     nodes.append(node)
             if keys:
                 yield pa.RecordBatch.from_arrays(
@@ -174,10 +162,12 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         found = list(_links(nodes, sets, (which == table.column("second")[0].as_py()) & two, percent))
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
-    rows = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, node long"), "shingles")
+    rows = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, node long, common array<long>"), "shingles")
+    common_bits = key_filter(rows.select(F.explode("common")))
+    rows = rows.drop("common")
     texts = texts.select("text")
     shared = stored(texts.mapInArrow(parts, "key long, node long").groupBy("key")
-                    .agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top").select("key", "hub"), "parts")
+                    .agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top").select("key", "hub"), "firsts")
     shared_bits = key_filter(shared.select("key"))
     blocks = components(texts.mapInArrow(parts_shared, "key long, node long").join(shared, "key").select("node", "hub"))
     blocks = stored(blocks.withColumnRenamed("component", "block"), "blocks")
