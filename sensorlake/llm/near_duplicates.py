@@ -27,7 +27,7 @@ from sensorlake.llm.keys import components, key_filter, passes, stored
 from sensorlake.llm.text import as_long, mix, slices, split_words, text_bytes
 
 #: Shingles that one search task holds; a larger block is searched in pairs of parts.
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 2_000_000
 #: What probing one list costs against merging it; divides a set's lists into short and long.
 PROBE_COST = 0.1
 #: A shingle is common when so many texts of one slice of the corpus hold it.  This affects speed only.
@@ -174,13 +174,19 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     block_bits = key_filter(blocks.select("node"))
 
     sets = (texts.mapInArrow(wanted, "node long, shingles binary").dropDuplicates(["node"]).join(blocks, "node"))
-    sizes = (rows.dropDuplicates(["node"]).join(blocks, "node").groupBy("block")
+    def bands(size):
+        """Sets that can link share a band of sizes: their own, or the one in which the smaller may be."""
+        band = [F.floor(F.log(n.cast("double")) / float(np.log(1.5))) for n in (size, F.ceil(size * percent / 100))]
+        return F.explode(F.array_distinct(F.array(*band)))
+
+    sets = sets.withColumn("band", bands(F.length("shingles") / 8))
+    sizes = (rows.dropDuplicates(["node"]).join(blocks, "node").withColumn("band", bands(F.col("n_shingles"))).groupBy("block", "band")
              .agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("parts")))
     part, other = F.col("part"), F.col("other")
-    dealt = (sets.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    dealt = (sets.join(sizes, ["block", "band"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select("block", "node", "shingles", "part", F.least(part, other).alias("first"), F.greatest(part, other).alias("second")))
-    links = dealt.groupBy("block", "first", "second").applyInArrow(search, "a long, b long")
+             .select("block", "band", "node", "shingles", "part", F.least(part, other).alias("first"), F.greatest(part, other).alias("second")))
+    links = dealt.groupBy("block", "band", "first", "second").applyInArrow(search, "a long, b long")
 
     linked = components(links).toDF("node", "root")
     named = rows.join(linked, "node", "left").withColumn(
