@@ -28,11 +28,16 @@ def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
     """
     slot = F.pmod(F.col(keys.columns[0]), F.lit(bits)) + 1
     rows = (keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator())
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    return gather_bits(rows.withColumn("page", F.col("page") - 1), bits)
+
+
+def gather_bits(pages: DataFrame, bits: int) -> Broadcast:
+    """One filter of ``bits`` bits from (page, bits) rows, each page a run of equal length."""
     found = np.zeros(bits // 8, np.uint8)
-    for page, held in rows:
-        found[(page - 1) * 4096:page * 4096] = np.frombuffer(held, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(found)
+    for page, held in pages.toLocalIterator():
+        found[page * len(held):(page + 1) * len(held)] = np.frombuffer(held, np.uint8)
+    return pages.sparkSession.sparkContext.broadcast(found)
 
 
 def passes(found: np.ndarray, keys: np.ndarray) -> np.ndarray:

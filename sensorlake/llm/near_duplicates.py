@@ -5,9 +5,10 @@ with fewer words is one shingle, a text without words (or null) has an empty set
 links with nothing.  Two documents link when 100 * |intersection| >= percent * |union|.
 
 1. Documents with equal sets fall together, so copies cost one comparison.
-2. All sets are put in one order, shingles common in any stretch of the corpus last.  Two
-   sets that link share a shingle among the first few of each, so common passages make no
-   candidates.  Candidates form blocks, and every possible link lies in one block.
+2. All sets are put in one order, shingles of a single text first.  Two sets that link share
+   a shingle among the first few of each, so a text with enough words of its own is no
+   candidate, whatever passages it shares.  Candidates form blocks, and every possible link
+   lies in one block.
 3. In a block, an inverted index answers a T-occurrence search for each set: its
    short lists are merged, its long ones only probed by binary search for the sets that
    can still reach the required overlap, and those that do reach it link.
@@ -16,22 +17,25 @@ links with nothing.  Two documents link when 100 * |intersection| >= percent * |
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.keys import components, key_filter, passes, stored
+from sensorlake.llm.keys import components, gather_bits, key_filter, passes, stored
 from sensorlake.llm.text import as_long, mix, slices, split_words, text_bytes
 
 #: Shingles that one search task holds; a larger block is searched in pairs of parts.
 BLOCK_SHINGLES = 2_000_000
 #: What probing one list costs against merging it; divides a set's lists into short and long.
 PROBE_COST = 0.1
-#: A shingle is common when so many texts of one slice of the corpus hold it.  This affects speed only.
-COMMON = 4
+#: Slots (a multiple of 65,536) that tell shared shingles from those of one text, a bit each on every executor.
+#: With many more shingles than slots most count as shared, which makes more candidates but the same links.
+SLOTS = 1 << 28
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -59,22 +63,47 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def first_shingles(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The set's first shingles, of which any two sets that link have one in common; ``common``: a filter's bits."""
+def shared_shingles(texts: DataFrame, width: int, slots: int = SLOTS) -> Broadcast:
+    """A filter that lets through every shingle that more than one of ``texts`` holds, and few others."""
+    def hits(batches):
+        for batch in slices(batches):
+            slot = np.sort((np.concatenate(list(shingle_sets(batch, width))) & np.uint64(slots - 1)).astype(np.uint32))
+            slot = slot[np.r_[True, True, slot[2:] != slot[:-2]][:len(slot)]]  # two hits tell as much as more
+            page = slot >> 16
+            begin = np.flatnonzero(np.r_[True, page[1:] != page[:-1]][:len(page)])
+            places = np.r_[begin, len(page)].astype(np.int32) * 2
+            held = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(places), pa.py_buffer(slot.astype(np.uint16))])
+            yield pa.RecordBatch.from_arrays([pa.array(page[begin].astype(np.int64)), held], ["page", "slots"])
+
+    def twice(batches):
+        times = defaultdict(lambda: np.zeros(1 << 16, np.uint8))
+        for batch in batches:
+            for page, slot in zip(batch.column("page").to_pylist(), batch.column("slots").to_pylist()):
+                slot, seen = np.frombuffer(slot, np.uint16), times[page]
+                seen[slot] = np.minimum(seen[slot], 1) + 1
+                seen[slot[1:][slot[1:] == slot[:-1]]] = 2
+        for page, seen in times.items():
+            yield pa.RecordBatch.from_pydict({"page": [page], "bits": [np.packbits(seen == 2, bitorder="little").tobytes()]})
+
+    pages = texts.mapInArrow(hits, "page long, slots binary").repartition("page").mapInArrow(twice, "page long, bits binary")
+    return gather_bits(pages, slots)
+
+
+def first_shared(shingles: np.ndarray, percent: int, shared: np.ndarray) -> np.ndarray:
+    """The shared ones among the set's first shingles; any two sets that link have one of these in common."""
     count = len(shingles) + 1 + -percent * len(shingles) // 100
-    late = passes(common, shingles)
-    return np.concatenate([shingles[~late], shingles[late]])[:count]
+    return shingles[shared][:max(0, count - int(np.count_nonzero(~shared)))]
 
 
-def _links(nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def _links(nodes: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray, side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links that join all sets linked within one block, one fewer than the sets they join.
 
+    sets: the shared shingles of each; sizes: how many it has with those of its own.
     side: 0 for all, or 0 and 1 when only links between the two sides are wanted.
     """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    nodes, sets, side = nodes[order], [sets[i] for i in order], side[order]
-    sizes = np.array([len(s) for s in sets])
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(sizes, kind="stable")
+    nodes, sets, sizes, side = nodes[order], [sets[i] for i in order], sizes[order], side[order]
+    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     by = np.argsort(flat, kind="stable")
     flat, owner = flat[by], owner[by]
     begin = np.r_[np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]]), len(flat)]
@@ -88,7 +117,7 @@ def _links(nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent:
         longest = int(lengths[lists[-1]])
         if longest == 1:
             continue
-        cut = len(lists) - int(need / (PROBE_COST * np.log2(longest) + 1))
+        cut = max(1, len(lists) - int(need / (PROBE_COST * np.log2(longest) + 1)))
         seen = np.bincount(np.concatenate([owner[begin[x]:begin[x + 1]] for x in lists[:cut].tolist()]), minlength=q)[:q]
         # The overlap that each smaller set must reach, and what the long lists can still add.
         target, left = -(-percent * (sizes[:q] + sizes[q]) // (100 + percent)), len(lists) - cut
@@ -119,73 +148,63 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def describe(batches):
         for batch in slices(batches):
-            found = list(shingle_sets(batch, width))
-            sets = [(len(s), _digest(s) if len(s) else None) for s in found]
-            values, times = np.unique(np.concatenate(found), return_counts=True)
-            common = [values[times >= COMMON].view(np.int64), *[None] * (len(sets) - 1)]
+            sets = [(len(s), _digest(s) if len(s) else None) for s in shingle_sets(batch, width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([d for _, d in sets], pa.binary()),
-                 pa.array([d and _node(d) for _, d in sets], pa.int64()), pa.array(common, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "node", "common"])
+                 pa.array([d and _node(d) for _, d in sets], pa.int64())], ["doc_id", "n_shingles", "digest", "node"])
 
-    def parts(batches):
-        done = set()
+    def firsts(batches):
         for batch in slices(batches):
             keys, nodes = [], []
             for s in shingle_sets(batch, width):
-                if len(s) and (node := _node(_digest(s))) not in done:
-                    done.add(node)
-                    keys.append(first_shingles(s, percent, common_bits.value))
-                    nodes.append(node)
+                if len(first := first_shared(s, percent, passes(shared_bits.value, s))):
+                    keys.append(first)
+                    nodes.append(_node(_digest(s)))
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [as_long(np.concatenate(keys)), pa.array(np.repeat(np.array(nodes, np.int64), [len(k) for k in keys]))], ["key", "node"])
 
-    def parts_shared(batches):
-        for batch in parts(batches):
-            yield batch.filter(pa.array(passes(shared_bits.value, batch.column("key").to_numpy().view(np.uint64))))
-
-    def wanted(batches):
+    def candidates(batches):
         done = set()
         for batch in slices(batches):
             out = {}
             for s in shingle_sets(batch, width):
                 if len(s) and (node := _node(_digest(s))) not in done and passes(block_bits.value, np.array([node]).view(np.uint64))[0]:
                     done.add(node)
-                    out[node] = s.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(list(out), pa.int64()), pa.array(list(out.values()), pa.binary())], ["node", "shingles"])
+                    out[node] = len(s), s[passes(shared_bits.value, s)].tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(out), pa.int64()), pa.array([n for n, _ in out.values()], pa.int64()), pa.array([s for _, s in out.values()], pa.binary())],
+                ["node", "size", "shingles"])
 
     def search(table: pa.Table) -> pa.Table:
         nodes, which = table.column("node").to_numpy(), table.column("part").to_numpy()
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
         two = table.column("first")[0].as_py() != table.column("second")[0].as_py()
-        found = list(_links(nodes, sets, (which == table.column("second")[0].as_py()) & two, percent))
+        found = list(_links(nodes, sets, table.column("size").to_numpy(), (which == table.column("second")[0].as_py()) & two, percent))
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
-    rows = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, node long, common array<long>"), "shingles")
-    common_bits = key_filter(rows.select(F.explode("common")))
-    rows = rows.drop("common")
+    rows = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, node long"), "shingles")
     texts = texts.select("text")
-    shared = stored(texts.mapInArrow(parts, "key long, node long").groupBy("key")
-                    .agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top").select("key", "hub"), "firsts")
-    shared_bits = key_filter(shared.select("key"))
-    blocks = components(texts.mapInArrow(parts_shared, "key long, node long").join(shared, "key").select("node", "hub"))
+    shared_bits = shared_shingles(texts, width)
+    keys = stored(texts.mapInArrow(firsts, "key long, node long"), "firsts")
+    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
+    blocks = components(keys.join(hubs, "key").select("node", "hub"))
     blocks = stored(blocks.withColumnRenamed("component", "block"), "blocks")
     block_bits = key_filter(blocks.select("node"))
 
-    sets = (texts.mapInArrow(wanted, "node long, shingles binary").dropDuplicates(["node"]).join(blocks, "node"))
+    sets = (texts.mapInArrow(candidates, "node long, size long, shingles binary").dropDuplicates(["node"]).join(blocks, "node"))
     def bands(size):
         """Sets that can link share a band of sizes: their own, or the one in which the smaller may be."""
         band = [F.floor(F.log(n.cast("double")) / float(np.log(1.5))) for n in (size, F.ceil(size * percent / 100))]
         return F.explode(F.array_distinct(F.array(*band)))
 
-    sets = sets.withColumn("band", bands(F.length("shingles") / 8))
+    sets = sets.withColumn("band", bands(F.col("size")))
     sizes = (rows.dropDuplicates(["node"]).join(blocks, "node").withColumn("band", bands(F.col("n_shingles"))).groupBy("block", "band")
              .agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("parts")))
     part, other = F.col("part"), F.col("other")
     dealt = (sets.join(sizes, ["block", "band"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select("block", "band", "node", "shingles", "part", F.least(part, other).alias("first"), F.greatest(part, other).alias("second")))
+             .select("block", "band", "node", "size", "shingles", "part", F.least(part, other).alias("first"), F.greatest(part, other).alias("second")))
     links = dealt.groupBy("block", "band", "first", "second").applyInArrow(search, "a long, b long")
 
     linked = components(links).toDF("node", "root")
