@@ -20,28 +20,13 @@ from pyspark.sql import functions as F
 from sensorlake.feeds import WINDOW_SECONDS
 
 
-def lagged_pairs(windows: DataFrame, measure: str) -> DataFrame:
-    """(station, start_time, x = previous window's mean, y = this window's mean) for adjacent windows."""
+def with_previous(windows: DataFrame, measure: str) -> DataFrame:
+    """(station, start_time, y = this window's mean, x = the mean of the window just before, else null)."""
     v = F.col(f"`{measure}`")
-    clean = windows.where(v.isNotNull() & ~F.isnan(v)).select("station", "start_time", v.alias("y"))
     w = Window.partitionBy("station").orderBy("start_time")
-    prev_t = F.lag("start_time").over(w)
-    prev_y = F.lag("y").over(w)
-    pairs = clean.select("station", "start_time", "y", prev_t.alias("prev_t"), prev_y.alias("x"))
-    adjacent = (F.unix_seconds("start_time") - F.unix_seconds("prev_t")) == WINDOW_SECONDS
-    return pairs.where(adjacent).select("station", "start_time", "x", "y")
-
-
-def _fit(pairs: DataFrame) -> DataFrame:
-    g = pairs.groupBy("station").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    var = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("n") >= 3) & (var > 1e-9),
-                   (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / var).otherwise(F.lit(1.0))
-    g = g.withColumn("slope", slope)
-    intercept = F.when(F.col("n") >= 3, (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")).otherwise(F.lit(0.0))
-    return g.select("station", "n", "slope", intercept.alias("intercept"))
+    adjacent = F.unix_seconds("start_time") - F.unix_seconds(F.lag("start_time").over(w)) == WINDOW_SECONDS
+    clean = windows.where(v.isNotNull() & ~F.isnan(v)).select("station", "start_time", v.alias("y"))
+    return clean.select("*", F.when(adjacent, F.lag("y").over(w)).alias("x"))
 
 
 def forecast(windows: DataFrame, measure: str = "pm2dot5", train_share: float = 0.8) -> DataFrame:
@@ -50,34 +35,26 @@ def forecast(windows: DataFrame, measure: str = "pm2dot5", train_share: float =
     ``windows`` is a window table (start_time, station, measures).  Columns:
     station, last_start_time, forecast_start_time, forecast, slope, intercept,
     train_pairs, holdout_pairs, holdout_mae, persistence_mae.
+
+    Readings without a station make one series.  A station whose pairs fix no line
+    (fewer than two, or all with the same previous mean) has a null forecast and
+    coefficients; if that holds for its training pairs, a null holdout_mae.
     """
-    pairs = lagged_pairs(windows, measure)
     span = Window.partitionBy("station")
-    t = F.unix_seconds("start_time")
+    t = F.when(F.col("x").isNotNull(), F.unix_seconds("start_time"))
     split = F.min(t).over(span) + (F.max(t).over(span) - F.min(t).over(span)) * F.lit(train_share)
-    tagged = pairs.withColumn("train", t < split)
-    model = _fit(tagged.where("train"))
-    held = tagged.where(~F.col("train")).join(model, "station", "left")
-    pred = F.coalesce(F.col("intercept"), F.lit(0.0)) + F.coalesce(F.col("slope"), F.lit(1.0)) * F.col("x")
-    errors = held.groupBy("station").agg(
-        F.count(F.lit(1)).alias("holdout_pairs"),
-        F.avg(F.abs(pred - F.col("y"))).alias("holdout_mae"),
-        F.avg(F.abs(F.col("x") - F.col("y"))).alias("persistence_mae"))
-    full = _fit(pairs).withColumnRenamed("n", "all_pairs")
-    v = F.col(f"`{measure}`")
-    last_w = Window.partitionBy("station").orderBy(F.col("start_time").desc())
-    last = (windows.where(v.isNotNull() & ~F.isnan(v))
-            .select("station", "start_time", v.alias("y"), F.row_number().over(last_w).alias("rn"))
-            .where("rn = 1").select("station", F.col("start_time").alias("last_start_time"), F.col("y").alias("last")))
-    train_n = model.select("station", F.col("n").alias("train_pairs"))
-    out = last.join(full, "station", "left").join(train_n, "station", "left").join(errors, "station", "left")
-    slope = F.coalesce(F.col("slope"), F.lit(1.0))
-    intercept = F.coalesce(F.col("intercept"), F.lit(0.0))
-    return out.select(
+    pairs = with_previous(windows, measure).withColumn("train", t < split)
+    x, y = F.col("x"), F.col("y")
+    trained = F.when(F.col("train"), y)
+    guess = F.regr_intercept(trained, x).over(span) + F.regr_slope(trained, x).over(span) * x
+    tested = pairs.withColumn("error", F.when(~F.col("train"), F.abs(guess - y)))
+    fitted = tested.groupBy("station").agg(
+        F.max("start_time").alias("last_start_time"), F.max_by("y", "start_time").alias("last"),
+        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
+        F.count_if("train").alias("train_pairs"), F.count_if(~F.col("train")).alias("holdout_pairs"),
+        F.avg("error").alias("holdout_mae"), F.avg(F.when(~F.col("train"), F.abs(x - y))).alias("persistence_mae"))
+    return fitted.select(
         "station", "last_start_time",
         (F.col("last_start_time") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("forecast_start_time"),
-        (intercept + slope * F.col("last")).alias("forecast"),
-        slope.alias("slope"), intercept.alias("intercept"),
-        F.coalesce(F.col("train_pairs"), F.lit(0)).cast("bigint").alias("train_pairs"),
-        F.coalesce(F.col("holdout_pairs"), F.lit(0)).cast("bigint").alias("holdout_pairs"),
-        "holdout_mae", "persistence_mae")
+        (F.col("intercept") + F.col("slope") * F.col("last")).alias("forecast"),
+        "slope", "intercept", "train_pairs", "holdout_pairs", "holdout_mae", "persistence_mae")

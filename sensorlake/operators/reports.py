@@ -45,7 +45,7 @@ AIR_PROFILE = (("avg_temp", "temperature"), ("avg_moisture", "moisture"), ("avg_
                ("avg_rainfall", "rainfall"), ("avg_winddirection", "windDirection"),
                ("avg_PM2.5", "pm2dot5"), ("avg_pm10", "pm10"), ("avg_co", "CO"), ("avg_nox", "NOx"),
                ("avg_so2", "SO2"))
-# The water profile labels salinity avg_moisture, as the original dashboard does.
+# The water profile labels salinity avg_moisture.
 WATER_PROFILE = (("avg_temp", "temperature"), ("avg_moisture", "salinity"), ("avg_ph", "pH"))
 EARTH_PROFILE = (("avg_temp", "temperature"), ("avg_moisture", "moisture"), ("avg_ph", "pH"))
 

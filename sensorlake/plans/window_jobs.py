@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.feeds import AIR, EARTH, FEEDS, WATER
 from sensorlake.operators import reports as R
@@ -60,6 +63,13 @@ def report(spark: SparkSession, data_dir: str, spec: R.ReportSpec) -> DataFrame:
     return R.weighted_report(rows, spec, counts=W.station_counts(W.window_keys(log)))
 
 
+def stored_report(spark: SparkSession, tables: SensorTables, spec: R.ReportSpec) -> DataFrame:
+    """A dashboard report from the stored Earth, Air and Water tables, without reading the log."""
+    stored = {f.name: tables.table(f.name).read(spark).withColumn("topic", F.lit(f.topic)) for f in FEEDS}
+    keys = [t.select("topic", "start_time", "station") for t in stored.values()]
+    return R.weighted_report(stored[spec.spec.name], spec, counts=W.station_counts(reduce(DataFrame.unionByName, keys)))
+
+
 def air_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air profile of each air station, as the dashboard shows it."""
     return report(spark, data_dir, R.station_profile("air"))

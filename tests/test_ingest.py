@@ -114,3 +114,13 @@ def test_logger_files_with_quotes_and_other_column_orders(spark, scratch):
     rows = read_logger_csv(spark, scratch, WATER).collect()
     assert sorted((r.Time, r.Station, r.pH, r.DO, r.Temperature, r.Salinity) for r in rows) == [
         ("01/05/2024 00:00:00", " W1 ", "7", "1", "2", "3"), ("01/05/2024 00:00:15", "W2", "7", "1", "2", "3")]
+
+
+def test_first_records_go_without_shuffling_the_other_lines(spark):
+    from sensorlake.operators.ingest import skip_first_record
+    rows = [("a", n) for n in range(2, 40)] + [("b", n) for n in (7, 8, 3)] + [("c", None), (None, 2), (None, 5)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long")
+    left = {(r.source_file, r.line_no) for r in skip_first_record(lines).collect()}
+    # A line without a file or a number cannot be told to be a file's first.
+    assert left == set(rows) - {("a", 2), ("b", 3)}
+    assert skip_first_record(lines.where("false")).count() == 0
