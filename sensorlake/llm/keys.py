@@ -46,6 +46,13 @@ def passes(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (found[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether every larger node ``a`` of the distinct pairs has one smaller node ``b``, which has none itself."""
+    ends = pairs.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(pairs.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.count_if((F.col("up") > 0) & (F.col("up") + F.col("down") > 1))).first()[0] == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node of the long pairs ``edges``; a component is named by its smallest node.
 
@@ -60,8 +67,7 @@ def components(edges: DataFrame) -> DataFrame:
     a, b, m = F.col("a"), F.col("b"), F.col("m")
     pairs = edges.toDF("a", "b").where(a != b)
     pairs = stored(pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(pairs):
         both = pairs.union(pairs.select(b, a))
         large = (both.join(least(both), "a").where(b > a)
                  .select(b.alias("a"), F.least(a, m).alias("b")).distinct())
@@ -69,9 +75,5 @@ def components(edges: DataFrame) -> DataFrame:
         small = (large.join(low, "a").where(b != m).select(b.alias("a"), m.alias("b"))
                  .union(low.select(a, m.alias("b"))).distinct())
         pairs = stored(small, "links")
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return pairs.select(a.alias("node"), b.alias("component")).union(
         pairs.select(b.alias("node"), b.alias("component")).distinct())
