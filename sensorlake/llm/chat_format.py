@@ -7,12 +7,12 @@ Masks mark the assistant's words, which are what a model learns from.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns in one training dialogue; a longer conversation goes on in further parts.
-PART_TURNS = 256
 SYSTEM = "system"
+START, END = "<|im_start|>", "<|im_end|>"
+ASSISTANT, USER = "assistant", "user name="
 
 
 def _safe(text: Column) -> Column:
@@ -20,45 +20,42 @@ def _safe(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("<||"))
 
 
-def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """A row for every conversation, part and speaker of ``turns`` (conv_id, turn, role, text).
+def rotate_perspectives(turns: DataFrame) -> DataFrame:
+    """A row for every conversation and speaker of ``turns`` (conv_id, turn, role, text).
 
-    text: the dialogue; each turn is ``<|im_start|>ROLE``, a line break, its words and
-    ``<|im_end|>`` with a line break, where ROLE is ``assistant`` for the speaker,
+    text: the whole dialogue; each turn is ``<|im_start|>ROLE``, a line break, its words
+    and ``<|im_end|>`` with a line break, where ROLE is ``assistant`` for the speaker,
     ``user name=NAME`` for others and ``system`` for instructions, which have no
     speaker.  masks: (start, end) of the assistant's words with their end mark, in
     characters of text.  train: 1 or 0 for each turn.
 
-    A part holds the turns numbered from ``part * part_turns`` on and is written for
-    those who speak in it.  Turns are ordered by number, then speaker, then text;
-    repeated turns are all kept.  Turns without a number form a part of their own
-    (null).  A null speaker is named ``unknown``, null text is empty.
+    Turns are ordered by number, then speaker, then text; those without a number come
+    last, and repeated turns are all kept.  A null speaker is named ``unknown``, null
+    text is empty.
     """
-    speaker = _safe(F.coalesce("role", F.lit("unknown")))
-    said = F.struct("turn", speaker.alias("who"), _safe(F.col("text")).alias("said"))
-    part = F.floor(F.col("turn") / part_turns).cast("long")
-    dialogue = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(said)).alias("turns"))
+    role = F.when(F.col("who") == SYSTEM, SYSTEM).otherwise(F.concat(F.lit(USER), "who"))
+    said = turns.select("conv_id", "turn", _safe(F.coalesce("role", F.lit("unknown"))).alias("who"), _safe(F.col("text")).alias("said"))
+    # ``stop`` is where a turn's words end if nobody is the assistant.
+    size = F.length(role) + F.length("said") + len(f"{START}\n{END}\n")
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "who", "said").rowsBetween(Window.unboundedPreceding, 0)
+    placed = said.withColumn("stop", F.sum(size).over(order) - 1)
+    dialogue = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("stop", "who", role.alias("role"), "said"))).alias("turns"))
     speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t.who), lambda who: who != SYSTEM))
     rows = dialogue.withColumn("speaker", F.explode(speakers))
 
-    def head(t: Column) -> Column:
-        role = (F.when(t.who == F.col("speaker"), "assistant").when(t.who == SYSTEM, SYSTEM)
-                .otherwise(F.concat(F.lit("user name="), t.who)))
-        return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
+    def own(t: Column) -> Column:
+        return t.who == F.col("speaker")
 
-    end = "<|im_end|>"
-    rows = rows.withColumn("pieces", F.transform("turns", lambda t: F.struct(
-        head(t).alias("head"), t.said.alias("said"), (t.who == F.col("speaker")).alias("own"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("masks"))
+    def write(t: Column) -> Column:
+        return F.concat(F.lit(START), F.when(own(t), ASSISTANT).otherwise(t.role), F.lit("\n"), t.said, F.lit(f"{END}\n"))
 
-    def forward(done: Column, p: Column) -> Column:
-        begin = done.at + F.length(p["head"])
-        stop = begin + F.length(p["said"]) + len(end)
-        span = F.array(F.struct(begin.alias("start"), stop.alias("end")))
-        return F.struct((stop + 1).alias("at"), F.when(p["own"], F.concat(done.masks, span)).otherwise(done.masks).alias("masks"))
+    def mask(t: Column, before: Column) -> Column:
+        """The speaker's name gives way to ``assistant`` in this turn and in those of theirs ``before`` it."""
+        end = t.stop + (before + 1) * (len(ASSISTANT) - len(USER) - F.length("speaker"))
+        return F.struct((end - F.length(t.said) - len(END)).cast("int").alias("start"), end.cast("int").alias("end"))
 
     return rows.select(
-        "conv_id", "part", "speaker",
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["said"], F.lit(f"{end}\n"))), "").alias("text"),
-        F.aggregate("pieces", start, forward)["masks"].alias("masks"),
-        F.transform("pieces", lambda p: p["own"].cast("int")).alias("train"))
+        "conv_id", "speaker",
+        F.array_join(F.transform("turns", write), "").alias("text"),
+        F.transform(F.filter("turns", own), mask).alias("masks"),
+        F.transform("turns", lambda t: own(t).cast("int")).alias("train"))
