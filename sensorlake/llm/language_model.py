@@ -26,7 +26,7 @@ from sensorlake.llm.keys import stored
 from sensorlake.llm.text import FOLD, _BYTE, as_long, mix, powers, slices, split_words, text_bytes
 
 FREQUENT = 1 << 20
-#: Words longer than this are spelled in runs of so many bytes.
+#: Words longer than this are spelled in runs of so many bytes, each of which goes on from the last.
 LONG = 128
 SPACE = "▁"
 VOCABULARY = "piece_bpe_32k.model"
@@ -59,6 +59,7 @@ class Speller:
             into[piece] = float(np.logaddexp(into.get(piece, -np.inf) * np.log(10), scores[i] * np.log(10)) / np.log(10))
         self.alone = first.pop(b"", -9.0)
         self.first, self.inner = self._table(first), self._table(inner)
+        self.longest = max(1, *self.first[2], *self.inner[2])
 
     @staticmethod
     def _table(scores: dict[bytes, float]) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -81,15 +82,21 @@ class Speller:
         a, b = (h >> np.uint64(46)).astype(np.int64), (h & np.uint64((1 << 18) - 1)).astype(np.int64)
         return np.where(keys[0, a] == h, values[0, a], np.where(keys[1, b] == h, values[1, b], np.float32(-np.inf)))
 
-    def _forward(self, text: np.ndarray, begins: bool) -> np.ndarray:
-        """The recursion for words of one length, a row each; ``begins``: they begin a word."""
+    def _forward(self, text: np.ndarray, before: np.ndarray | None) -> np.ndarray:
+        """The recursion for words of one length, a row each: the values at the last ``longest`` places.
+
+        ``before`` holds these values from an earlier run of the same words; ``text``
+        then begins with the bytes between their places.
+        """
         n, size = text.shape
         up, down = powers(size + 1)
         total = np.zeros((n, size + 1), np.uint64)
         np.cumsum(_BYTE[text] * up[:size], axis=1, out=total[:, 1:])
+        begins = before is None
+        known = np.full((n, 1), self.alone) if begins else before
         reach = np.full((n, size + 1), -np.inf)
-        reach[:, 0] = self.alone if begins else 0.0
-        for j in range(1, size + 1):
+        reach[:, :known.shape[1]] = known
+        for j in range(known.shape[1], size + 1):
             ways = [reach[:, j - k] + self._look(self.inner, mix((total[:, j] - total[:, j - k]) * down[j - k]))
                     for k in self.inner[2] if k <= j]
             if begins and j in self.first[2]:
@@ -97,22 +104,27 @@ class Speller:
             ways = np.array(ways)
             top = np.maximum(ways.max(0), -1e30)
             reach[:, j] = top + np.log10((10.0 ** (ways - top)).sum(0))
-        return reach[:, size]
+        return reach[:, -self.longest:]
 
     def spell(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log10 probability of each word data[start:end]."""
         out = np.zeros(len(starts))
-        word, at, begins = np.arange(len(starts)), starts, True
+        word, at, before, run = np.arange(len(starts)), starts, None, max(LONG, self.longest)
         while len(word):
-            sizes = np.minimum(ends[word] - at, LONG)
+            sizes, longer = np.minimum(ends[word] - at, run), []
             order = np.argsort(sizes, kind="stable")
             for rows in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
-                size = int(sizes[rows[0]])
+                places = np.arange(0 if before is None else 1 - self.longest, sizes[rows[0]])
                 for part in np.array_split(rows, -(-len(rows) // 8192)):
-                    out[word[part]] += self._forward(data[at[part][:, None] + np.arange(size)], begins)
-            at = at + sizes
-            more = at < ends[word]
-            word, at, begins = word[more], at[more], False
+                    reach = self._forward(data[at[part][:, None] + places], None if before is None else before[part])
+                    out[word[part]] = reach[:, -1]
+                    more = at[part] + sizes[part] < ends[word[part]]
+                    if more.any():
+                        longer.append((part[more], reach[more]))
+            if not longer:
+                break
+            rows, before = (np.concatenate(x) for x in zip(*longer))
+            word, at = word[rows], at[rows] + run
         return out
 
 
