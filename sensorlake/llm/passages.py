@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, found by content-defined chunks.
-
-A gear hash rolls over each text, and a chunk ends wherever its top bits are all zero.
-An end depends on the last few bytes only, so an insertion moves no end but those beside
-it.  Runs of ``RUN`` chunks with one digest are copies: a run is long enough not to recur
-by chance.  The document with the smallest id keeps a passage; others lose it where their
-copied runs hold at least ``min_words`` words together.
+"""Passages that repeat across documents, found exactly.
+
+A passage is a run of ``min_words`` successive words with the white space between them.
+One digest for every word of a corpus would be much to shuffle, so each passage first
+names the least digest of the shorter runs in it.  Equal passages name the same one, and
+neighbours mostly share theirs, so these are few.  Only passages whose named run occurs in
+several documents are then compared themselves.  The document with the smallest id keeps a
+passage; others lose it.
 """
 
 from __future__ import annotations
@@ -15,61 +16,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.keys import key_filter, passes, stored
-from sensorlake.llm.text import GEAR, as_long, mix, slices, text_bytes
-
-#: A chunk ends after one byte in 2 ** CHUNK_BITS on average.
-CHUNK_BITS = 4
-#: Chunks under one digest.
-RUN = 6
-
-
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Both ends of every chunk: 0, the length, and wherever h = 2 h + GEAR[byte] over 16 bytes has zeros on top."""
-    h = GEAR[data]
-    for reach in (1, 2, 4, 8):
-        h[reach:] += h[:-reach] << np.uint32(reach)
-    cuts = np.flatnonzero(h >> np.uint32(32 - CHUNK_BITS) == 0) + 1
-    return np.unique(np.r_[0, cuts, len(data)])
-
-
-def run_digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, start and end of every run of RUN chunks (of the whole text when it has fewer)."""
-    cuts = chunk_ends(data)
-    run = min(RUN, len(cuts) - 1)
-    if not run:
-        return np.empty(0, np.uint64), cuts[:0], cuts[:0]
-    # A chunk's digest sums its bytes, each mixed with the seven before it and its place in the chunk.
-    width = np.diff(cuts)
-    place = np.arange(len(data), dtype=np.uint64) - np.repeat(cuts[:-1], width).astype(np.uint64)
-    total = np.r_[np.uint64(0), np.cumsum(mix(data + (place + np.uint64(1) << np.uint64(8))))]
-    chunk = mix(total[cuts[1:]] - total[cuts[:-1]] + width.astype(np.uint64))
-    out = chunk[:len(chunk) - run + 1].copy()
-    for k in range(1, run):
-        out = mix(out) + chunk[k:k + len(out)]
-    return mix(out), cuts[:-run], cuts[run:]
-
-
-def trim_to_words(raw: bytes, spans: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
-    """Join overlapping spans, shrink them to whole words and keep those with enough words."""
-    joined: list[list[int]] = []
+from sensorlake.llm.text import BLOCK, SPACED, as_long, mix, slices, text_bytes
+
+_STEP = np.uint64(0xD1342543DE82EF95)
+
+
+def _runs(inner: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
+    """A digest of every n successive words: ``inner`` has each word's with the white space after it, ``last`` without."""
+    size = len(last) - n + 1
+    h = np.zeros(size, np.uint64)
+    for k in range(n - 1):
+        h = h * _STEP + inner[k:k + size]
+    return mix(h * _STEP + last[n - 1:])
+
+
+def find_passages(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Row, start, end, digest and named run of every passage of the rows data[offsets[i]:offsets[i + 1]]."""
+    inside = SPACED[data]
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    opens[edges], closes[edges - 1] = inside[edges], inside[edges - 1]
+    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    if len(starts) < min_words:
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    # A word's digest sums its bytes and the white space after it, each mixed with its place.
+    after = np.r_[starts[1:], len(data)]
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, after - starts)
+    total = np.zeros(len(place) + 1, np.uint64)
+    np.cumsum(mix(data[starts[0]:] + (place.astype(np.uint64) + np.uint64(1) << np.uint64(8))), out=total[1:])
+    origin = total[starts - starts[0]]
+    inner, last = mix(total[after - starts[0]] - origin), mix(total[ends - starts[0]] - origin)
+
+    short = (min_words + 1) // 2
+    named, width, goal = _runs(inner, last, short), 1, min_words - short + 1
+    while width < goal:  # the least of ``width`` successive runs
+        step = min(width, goal - width)
+        named, width = np.minimum(named[:-step], named[step:]), width + step
+    row = np.searchsorted(offsets, starts, "right") - 1
+    whole = np.flatnonzero(row[:len(row) - min_words + 1] == row[min_words - 1:])
+    return row[whole], starts[whole], ends[whole + min_words - 1], _runs(inner, last, min_words)[whole], named[whole]
+
+
+def join_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, overlapping ones as one."""
+    joined: list[tuple[int, int]] = []
     for a, b in sorted(spans):
         if joined and a <= joined[-1][1]:
-            joined[-1][1] = max(b, joined[-1][1])
+            joined[-1] = (joined[-1][0], max(b, joined[-1][1]))
         else:
-            joined.append([a, b])
-    out = []
-    for a, b in joined:
-        while 0 < a < b and raw[a - 1] not in b" \t\n\v\f\r":
-            a += 1
-        while a < b < len(raw) and raw[b] not in b" \t\n\v\f\r":
-            b -= 1
-        if len(raw[a:b].split()) >= min_words:
-            out.append((a, b))
-    return out
+            joined.append((a, b))
+    return joined
 
 
 def drop_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """``docs`` (any columns, with doc_id and text) without passages that a document with a smaller id holds.
+    """``docs`` (any columns, with doc_id and text) without passages of ``min_words`` words or more that a document with a smaller id holds.
 
     Adds repeats: the (start, end) of every passage taken out, in characters of the
     original text.  Texts without repeats, null texts and rows with a null doc_id
@@ -77,23 +79,37 @@ def drop_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
 
-    def digests(batches, bits=None):
-        for batch in slices(batches):
+    def found(batches):
+        for batch in slices(batches, size=BLOCK):
             data, offsets = text_bytes(batch.column("text"))
-            keys, starts, ends = zip(*(run_digests(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])))
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
-            keys, starts, ends = (np.concatenate(x) for x in (keys, starts, ends))
-            if bits is None:
-                yield pa.RecordBatch.from_arrays([as_long(keys), pa.array(ids)], ["key", "doc_id"])
-            else:
-                held = passes(bits.value, keys)
-                yield pa.RecordBatch.from_arrays([as_long(keys[held]), pa.array(ids[held]), pa.array(starts[held]), pa.array(ends[held])],
-                                                 ["key", "doc_id", "start", "end"])
-
-    shared = stored(texts.mapInArrow(digests, "key long, doc_id long").groupBy("key")
-                    .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("key", "owner"), "runs")
+            row, *more = find_passages(data, offsets, min_words)
+            yield batch.column("doc_id").to_numpy()[row], offsets[row], *more
+
+    def named_runs(batches):
+        for ids, _, _, _, _, named in found(batches):
+            new = np.ones(len(ids), bool)
+            new[1:] = (named[1:] != named[:-1]) | (ids[1:] != ids[:-1])
+            yield pa.RecordBatch.from_arrays([as_long(named[new]), pa.array(ids[new])], ["key", "doc_id"])
+
+    def digests(batches):
+        for ids, _, _, _, keys, named in found(batches):
+            held = passes(common.value, named)
+            yield pa.RecordBatch.from_arrays([as_long(keys[held]), pa.array(ids[held])], ["key", "doc_id"])
+
+    def places(batches):
+        for ids, origin, starts, ends, keys, _ in found(batches):
+            held = passes(bits.value, keys)
+            yield pa.RecordBatch.from_arrays([as_long(keys[held]), *(pa.array(x[held]) for x in (ids, starts - origin, ends - origin))],
+                                             ["key", "doc_id", "start", "end"])
+
+    def in_several(keys):
+        return (texts.mapInArrow(keys, "key long, doc_id long").groupBy("key")
+                .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("key", "owner"))
+
+    common = key_filter(in_several(named_runs).select("key"))
+    shared = stored(in_several(digests), "passages")
     bits = key_filter(shared.select("key"))
-    spans = (texts.mapInArrow(lambda b: digests(b, bits), "key long, doc_id long, start long, end long")
+    spans = (texts.mapInArrow(places, "key long, doc_id long, start long, end long")
              .join(shared, "key").where("doc_id > owner").groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("doc_id", "of"))
 
@@ -104,7 +120,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
                 out = []
                 if spans and text:
                     raw, kept, at = text.encode(), [], 0
-                    for a, b in trim_to_words(raw, [(s["start"], s["end"]) for s in spans], min_words):
+                    for a, b in join_spans([(s["start"], s["end"]) for s in spans]):
                         kept.append(raw[at:a])
                         begin = len(raw[:a].decode())
                         out.append({"start": begin, "end": begin + len(raw[a:b].decode())})

@@ -36,8 +36,6 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[FOLD]
-#: A random number for each byte value, case kept, for rolling hashes.
-GEAR = (mix(np.arange(1001, 1257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
 _STEP = 0xD1342543DE82EF95
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
