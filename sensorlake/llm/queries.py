@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import (chat_format, decontaminate, exact_duplicates, language_id, language_model, mixing, near_duplicates,
-                            passages, quality, secrets)
+from sensorlake.llm import (chat_format, decontaminate, exact_duplicates, fingerprints, language_id, language_model, mixing,
+                            near_duplicates, passages, quality, secrets)
 from sensorlake.sources.catalog import read_table
 
 
@@ -73,3 +73,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is taken so that sources weigh 5, 2 and 1 in turn in a mix of one and a half times the corpus."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over three-word shingles, and its group of fingerprints that differ in two bits or fewer."""
+    return fingerprints.simhash_classes(read_table(spark, data_dir, "documents"), width=3, errors=2)
