@@ -116,7 +116,7 @@ def near_fingerprints(prints: DataFrame, errors: int = 2, node_size: int = NODE_
     pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "depth"]
     zero = F.lit(0).cast("long")
     # A row is a fingerprint below the node ``own``, which meets the node ``other``.
-    rows = prints.select(zero.alias("own"), zero.alias("other"), F.lit(0).alias("depth"), F.col(prints.columns[0]).alias("print"))
+    rows = stored(prints.select(zero.alias("own"), zero.alias("other"), F.lit(0).alias("depth"), F.col(prints.columns[0]).alias("print")), "trie-rows")
     done = []
     while True:
         sizes = rows.groupBy(*pair).agg(F.count("*").alias("size"), (F.min("own") < F.max("own")).alias("both"))

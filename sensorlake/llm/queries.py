@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import (chat_format, decontaminate, exact_duplicates, fingerprints, language_id, language_model, mixing,
-                            near_duplicates, passages, quality, secrets)
+from sensorlake.llm import (alignment, chat_format, decontaminate, exact_duplicates, fingerprints, language_id, language_model,
+                            mixing, near_duplicates, passages, quality, secrets)
 from sensorlake.sources.catalog import read_table
 
 
@@ -78,3 +78,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group of fingerprints that differ in two bits or fewer."""
     return fingerprints.simhash_classes(read_table(spark, data_dir, "documents"), width=3, errors=2)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary go together in each document."""
+    return alignment.alignment_report(read_table(spark, data_dir, "documents"))
