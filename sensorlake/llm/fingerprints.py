@@ -2,14 +2,18 @@
 
 The join walks pairs of trie nodes of equal depth from the root down.  A pair counts the
 bits in which its two prefixes differ, and is dropped as soon as they exceed the error
-budget, so most of the trie never meets the rest.  Spark walks the top: each node pair
-with more fingerprints than a task should hold is replaced by its descendants some levels
-below, which deals a crowded subtree to many tasks.  Fingerprints are distinct there, so
-every subtree can be divided.  Tasks walk the rest with numpy.
+budget, so most of the trie never meets the rest.
+
+Two fingerprints with at most two different bits agree in one third of their bits.  So there
+are three tries, each with another third on top, where nodes only meet themselves: dealing
+the tops to tasks takes no copies.  A node pair that still holds too much for a task is
+replaced by its descendants some levels below.  Fingerprints are distinct there, so every
+subtree can be divided.  Tasks walk the rest with numpy.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -24,7 +28,7 @@ from sensorlake.llm.text import slices
 SEED = 42
 #: Fingerprints that one task joins; node pairs with more are divided.
 NODE_SIZE = 1 << 16
-#: Trie levels that Spark walks at once, at most.
+#: Trie levels below the agreeing bits that Spark walks at once, at most.
 LEVELS = 8
 #: Node pairs that a task holds at once, and shingles that it hashes at once.
 FRONTIER, SHINGLES = 1 << 20, 1 << 16
@@ -62,11 +66,12 @@ def _fold(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             group = group[group]
 
 
-def trie_links(left: np.ndarray, right: np.ndarray | None, depth: int, errors: int) -> tuple[np.ndarray, np.ndarray]:
+def trie_links(left: np.ndarray, right: np.ndarray | None, depth: int, errors: int, agree: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all fingerprints of two subtrees which differ in at most ``errors`` bits, one a fingerprint at most.
 
     left, right: the sorted distinct fingerprints (unsigned) below two nodes at ``depth``;
-    right is None when a subtree is joined with itself.
+    right is None when a subtree is joined with itself.  Only pairs with equal first ``agree``
+    bits are looked for.
     """
     keys = left if right is None else np.r_[left, right]
     ones, group = {}, np.arange(len(keys))
@@ -104,51 +109,62 @@ def trie_links(left: np.ndarray, right: np.ndarray | None, depth: int, errors: i
         below = np.concatenate([np.stack(x) for x in (
             (a0, a, b0, b, wrong), (a, a1, b, b1, wrong), (a0, a, b, b1, wrong + 1), (a, a1, np.where(same, b, b0), b, wrong + 1))], axis=1)
         size, other = below[1] - below[0], below[3] - below[2]
-        alive = (size > 0) & (other > 0) & (below[4] <= errors) & ((below[0] != below[2]) | (size > 1))
+        alive = (size > 0) & (other > 0) & (below[4] <= (errors if bit >= agree else 0)) & ((below[0] != below[2]) | (size > 1))
         if alive.any():
             waiting.append((bit + 1, below[:, alive]))
     joined = np.flatnonzero(group != np.arange(len(keys)))
     return keys[joined], keys[group[joined]]
 
 
+def _turned(prints: np.ndarray, bits: int) -> np.ndarray:
+    """Unsigned fingerprints with their last ``bits`` bits first."""
+    return prints >> np.uint64(bits) | prints << np.uint64(-bits % 64)
+
+
 def near_fingerprints(prints: DataFrame, errors: int = 2, node_size: int = NODE_SIZE) -> DataFrame:
     """(a, b): links that join all fingerprints of the distinct long column ``prints`` with at most ``errors`` different bits."""
-    pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "depth"]
-    zero = F.lit(0).cast("long")
-    # A row is a fingerprint below the node ``own``, which meets the node ``other``.
-    rows = stored(prints.select(zero.alias("own"), zero.alias("other"), F.lit(0).alias("depth"), F.col(prints.columns[0]).alias("print")), "trie-rows")
-    done = []
-    while True:
-        sizes = rows.groupBy(*pair).agg(F.count("*").alias("size"), (F.min("own") < F.max("own")).alias("both"))
-        sizes = stored(sizes.where("low = high or both"), "trie-nodes")
-        most = sizes.agg(F.max("size")).first()[0] or 0
-        keyed = rows.select("*", *pair[:2]).join(sizes, ["low", "high", "depth"])
-        done.append(keyed.where(F.col("size") <= node_size).select("low", "high", "depth", "own", "print"))
-        if most <= node_size:
-            break
-        levels = min(LEVELS, int(np.ceil(np.log2(most / node_size))) + 1)
-        flips = F.array(*[F.lit(x).cast("long") for x in range(1 << levels) if x.bit_count() <= errors])
-        spent = F.bit_count(F.col("own").bitwiseXOR(F.col("other")))
-        digits = F.expr(f"shiftrightunsigned(print, 64 - depth - {levels}) & {(1 << levels) - 1}")
-        rows = (keyed.where(F.col("size") > node_size)
-                .select("own", "other", "depth", "print", F.explode(F.filter(flips, lambda x: F.bit_count(x) + spent <= errors)).alias("flip"))
-                .select((F.shiftleft("own", levels) + digits).alias("own"),
-                        (F.shiftleft("other", levels) + digits.bitwiseXOR(F.col("flip"))).alias("other"),
-                        (F.col("depth") + levels).alias("depth"), "print"))
-        rows = stored(rows, "trie-rows")
+    agree = 64 // (errors + 1)
+    count = prints.count()
+
+    def levels_for(size: int) -> int:
+        """Levels after which a node of this size would be small enough, were its fingerprints spread evenly."""
+        return max(0, int(np.ceil(np.log2(max(size, 1) / node_size))) + 1)
 
     def search(table: pa.Table) -> pa.Table:
-        low, high, depth = (table.column(c)[0].as_py() for c in ("low", "high", "depth"))
+        order, low, high, depth = (table.column(c)[0].as_py() for c in ("order", "low", "high", "depth"))
         keys, own = table.column("print").to_numpy().view(np.uint64), table.column("own").to_numpy()
         sides = [np.sort(keys[own == low]), None if low == high else np.sort(keys[own == high])]
-        a, b = trie_links(*sides, depth, errors)
-        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    found = [part.groupBy("low", "high", "depth").applyInArrow(search, "a long, b long") for part in done]
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
-    return links
+        if sides[1] is not None and not (len(sides[0]) and len(sides[1])):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        a, b = (_turned(x, order * agree).view(np.int64) for x in trie_links(*sides, depth, errors, agree))
+        return pa.table({"a": a, "b": b})
+
+    # A row is a fingerprint below the node ``own``, which meets the node ``other``; ``order`` tells which bits come first.
+    print_, depth = F.col(prints.columns[0]), min(agree, levels_for(count))
+    turned = F.array(*[F.shiftleft(print_, k * agree).bitwiseOR(F.shiftrightunsigned(print_, 64 - k * agree)) for k in range(errors + 1)])
+    rows = prints.select(F.posexplode(turned).alias("order", "print"))
+    top = F.shiftrightunsigned("print", 64 - depth) if depth else F.lit(0).cast("long")
+    rows = stored(rows.select("order", top.alias("own"), top.alias("other"), "print"), "trie-rows")
+    links = []
+    while True:
+        pair = ["order", "low", "high"]
+        keyed = rows.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other"), "depth": F.lit(depth)})
+        crowded = keyed.groupBy(*pair).agg(F.count("*").alias("size")).where(F.col("size") > node_size)
+        crowded = stored(crowded, "crowded-nodes")
+        most = crowded.agg(F.max("size")).first()[0]
+        small = keyed if most is None else keyed.join(crowded, pair, "left_anti")
+        links.append(small.groupBy(*pair, "depth").applyInArrow(search, "a long, b long"))
+        if most is None:
+            return reduce(DataFrame.union, links)
+        step = min(agree - depth, levels_for(most)) if depth < agree else min(LEVELS, levels_for(most))
+        flips = F.array(*[F.lit(x).cast("long") for x in (range(1 << step) if depth >= agree else [0]) if x.bit_count() <= errors])
+        spent = F.bit_count(F.col("own").bitwiseXOR(F.col("other")))
+        digits = F.shiftrightunsigned("print", 64 - depth - step).bitwiseAND(F.lit((1 << step) - 1))
+        rows = stored(keyed.join(crowded, pair, "left_semi")
+                      .select("order", "own", "other", "print", F.explode(F.filter(flips, lambda x: F.bit_count(x) + spent <= errors)).alias("flip"))
+                      .select("order", (F.shiftleft("own", step) + digits).alias("own"),
+                              (F.shiftleft("other", step) + digits.bitwiseXOR(F.col("flip"))).alias("other"), "print"), "trie-rows")
+        depth += step
 
 
 def simhash_classes(docs: DataFrame, width: int = 3, errors: int = 2, node_size: int = NODE_SIZE) -> DataFrame:

@@ -62,7 +62,7 @@ def test_trie_join_finds_the_plain_components(monkeypatch, frontier):
         assert root == plain_groups(prints)
 
 
-@pytest.mark.parametrize("node_size", [40, 1 << 16])
+@pytest.mark.parametrize("node_size", [5, 40, 1 << 16])
 def test_components_do_not_depend_on_how_the_trie_is_dealt(spark, node_size):
     prints = crowded(7)
     table = spark.createDataFrame([(p - 2 ** 64 if p >= 2 ** 63 else p,) for p in prints], "print long")
