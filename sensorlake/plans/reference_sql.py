@@ -212,7 +212,47 @@ _AIR_SET = (("avg_temp", "temperature"), ("avg_moisture", "moisture"), ("avg_lig
 _WATER_SET = (("avg_temp", "temperature"), ("avg_moisture", "salinity"), ("avg_ph", "pH"))
 _EARTH_SET = (("avg_temp", "temperature"), ("avg_moisture", "moisture"), ("avg_ph", "pH"))
 
+def _correlations() -> str:
+    names = [f"{f.name}_{m}" for f in FEEDS for m in f.measures]
+
+    def pair(a: str, b: str) -> str:
+        both = f'isfinite("{a}") AND isfinite("{b}")'
+        varies = " AND ".join(f'max("{c}") - min("{c}") > 1e-12 * greatest(abs(max("{c}")), abs(min("{c}")))' for c in (a, b))
+        return f"""SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS n,
+            CASE WHEN count(*) >= 2 AND {varies} THEN corr("{a}", "{b}") END AS corr FROM u WHERE {both}"""
+
+    return f"WITH u AS MATERIALIZED ({_unified()})\n" + "\nUNION ALL ".join(pair(a, b) for i, a in enumerate(names) for b in names[i + 1:])
+
+
+def _filled_series(f: FeedSpec) -> str:
+    """Every start of the grid, then each measure from the nearest finite means on both sides."""
+    def measure(m: str) -> str:
+        known = f"""CASE WHEN isfinite("{m}") AND t = start_time THEN {{'t': t, 'v': "{m}"}} END"""
+        return f"""
+    SELECT '{f.topic}' AS topic, station, t AS start_time, '{m}' AS measure,
+           CASE WHEN own IS NOT NULL THEN own.v
+                WHEN epoch(b.t) - epoch(a.t) < 86400 THEN a.v + (b.v - a.v) * (epoch(t) - epoch(a.t)) / (epoch(b.t) - epoch(a.t)) END AS value,
+           own IS NULL AS imputed
+    FROM (SELECT station, t, {known} AS own,
+                 last_value({known} IGNORE NULLS) OVER (PARTITION BY station ORDER BY t ROWS UNBOUNDED PRECEDING) AS a,
+                 first_value({known} IGNORE NULLS) OVER (PARTITION BY station ORDER BY t ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b
+          FROM {f.name}_grid)"""
+
+    return "\nUNION ALL ".join(measure(m) for m in f.measures)
+
+
+def _grid(f: FeedSpec) -> str:
+    return f"""{f.name}_grid AS MATERIALIZED (
+    SELECT *, unnest(CASE WHEN next - start_time < INTERVAL 24 HOUR
+                          THEN generate_series(start_time, next - INTERVAL 5 MINUTE, INTERVAL 5 MINUTE) ELSE [start_time] END) AS t
+    FROM (SELECT *, lead(start_time) OVER (PARTITION BY station ORDER BY start_time) AS next FROM ({window_avg_sql(f)})))"""
+
+
+IMPUTE_WINDOW_SERIES = "WITH " + ", ".join(map(_grid, FEEDS)) + "\nUNION ALL ".join(map(_filled_series, FEEDS))
+
 REFERENCE_SQL: dict[str, str] = {
+    "unified_measure_correlations": _correlations(),
+    "impute_window_series": IMPUTE_WINDOW_SERIES,
     "skip_first_record": SKIP_FIRST_RECORD,
     "normalize_air": normalize_sql(AIR),
     "normalize_earth": normalize_sql(EARTH),

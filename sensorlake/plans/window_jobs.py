@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from sensorlake.feeds import AIR, EARTH, FEEDS, WATER
 from sensorlake.operators import reports as R
 from sensorlake.operators import windows as W
+from sensorlake.operators.correlations import measure_correlations
 from sensorlake.operators.forecast import forecast
+from sensorlake.operators.series import fill_all_series
 from sensorlake.session import run_dir, run_together
 from sensorlake.sources.catalog import messages
 from sensorlake.streaming.jobs import SensorTables, table_row_counts
@@ -140,6 +142,17 @@ def forecast_air_pm2dot5(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(W.feed_window_avg(messages(spark, data_dir), AIR), "pm2dot5")
 
 
+def unified_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How air, soil and water conditions move together: the correlation of every pair of measures over the unified table."""
+    return measure_correlations(W.stored_windows(messages(spark, data_dir)))
+
+
+def impute_window_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's 5-minute series without gaps shorter than a day, for trends and prediction."""
+    windows = W.stored_windows(messages(spark, data_dir))
+    return fill_all_series({f.name: W.one_feed(windows, f) for f in FEEDS})
+
+
 def replay_tables(spark: SparkSession, data_dir: str, root: str) -> SensorTables:
     """Recompute Earth, Air, Water and UnifiedData under ``root`` from the whole log, replacing them.
 

@@ -53,6 +53,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made, in whatever store it lies."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def run_together(*actions):
     """Run independent Spark actions as concurrent jobs and return their results in order.
 
