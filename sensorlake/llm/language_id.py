@@ -46,7 +46,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 for a text without letters."""
-        if not self.names or not re.search(r"[^\W\d_]", text):
+        if not self.names or not any(map(str.isalpha, text)):
             return "und", 0.0
         found = np.bincount(ngram_buckets(text), minlength=BUCKETS)
         used = np.flatnonzero(found)
