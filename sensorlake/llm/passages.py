@@ -1,11 +1,12 @@
 """Passages that repeat across documents, found exactly.
 
 A passage is a run of ``min_words`` successive words with the white space between them.
-One digest for every word of a corpus would be much to shuffle, so each passage first
-names the least digest of the shorter runs in it.  Equal passages name the same one, and
-neighbours mostly share theirs, so these are few.  Only passages whose named run occurs in
-several documents are then compared themselves.  The document with the smallest id keeps a
-passage; others lose it.
+One digest for every word of a corpus would be much to shuffle, so texts are first cut into
+chunks by their content.  A gear hash rolls over the words, and a text may be cut wherever
+the hash is the least of a few neighbours.  Words put in or left out move such places along
+with the text, so every copy of a passage is cut alike.  Chunks are counted by digest, and
+only passages with a chunk that several texts hold are then compared themselves.  The
+document with the smallest id keeps a passage; others lose it.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.keys import key_filter, passes, stored
-from sensorlake.llm.text import BLOCK, SPACED, as_long, mix, slices, text_bytes
+from sensorlake.llm.text import BLOCK, SPACED, as_long, mix, powers, slices, text_bytes
 
 _STEP = np.uint64(0xD1342543DE82EF95)
+#: Words that the gear hash remembers.
+GEAR_WORDS = 2
 
 
 def _runs(inner: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
@@ -30,8 +33,50 @@ def _runs(inner: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
     return mix(h * _STEP + last[n - 1:])
 
 
+def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` successive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        x, done = pick(x[:-step], x[step:]), done + step
+    return x
+
+
+def gear_cuts(words: np.ndarray, width: int) -> np.ndarray:
+    """The words after which a text may be cut: where the gear hash is the least of some ``width`` successive ones.
+
+    So there is one in every ``width`` words, and words further away than
+    ``width`` + GEAR_WORDS never decide it.
+    """
+    gear, h = mix(words.copy()), np.zeros(len(words), np.uint64)
+    for k in range(GEAR_WORDS):  # each step shifts older words out of the hash
+        h[k:] += gear[:len(gear) - k] << np.uint64(64 // GEAR_WORDS * k)
+    edge = np.zeros(width - 1, np.uint64)
+    least = np.r_[edge, _slide(h, width, np.minimum), edge]
+    return np.flatnonzero(_slide(least, width, np.maximum) == h)
+
+
+def name_chunks(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The least digest of the chunks in every ``min_words`` successive words; equal words give equal ones.
+
+    A chunk runs from a cut to the first one at least a third of a passage further
+    on.  Cuts near a passage's ends may depend on words outside it, so chunks that
+    reach there don't count; the widths leave at least one that does.
+    """
+    width, size = max(1, min_words // 8), min_words // 3
+    cuts = gear_cuts(words, width)
+    ends = cuts[np.minimum(np.searchsorted(cuts, cuts + size), len(cuts) - 1)]
+    up, down = powers(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=total[1:])
+    chunks = np.full(len(words), np.iinfo(np.uint64).max)
+    chunks[cuts] = mix((total[ends + 1] - total[cuts + 1]) * down[cuts + 1])
+    first, last = GEAR_WORDS + width - 2, min_words - 2 * width - size + 1
+    return _slide(chunks, last - first + 1, np.minimum)[first:first + len(words) - min_words + 1]
+
+
 def find_passages(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Row, start, end, digest and named run of every passage of the rows data[offsets[i]:offsets[i + 1]]."""
+    """Row, start, end, digest and named chunk of every passage of the rows data[offsets[i]:offsets[i + 1]]."""
     inside = SPACED[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -49,11 +94,7 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tupl
     origin = total[starts - starts[0]]
     inner, last = mix(total[after - starts[0]] - origin), mix(total[ends - starts[0]] - origin)
 
-    short = (min_words + 1) // 2
-    named, width, goal = _runs(inner, last, short), 1, min_words - short + 1
-    while width < goal:  # the least of ``width`` successive runs
-        step = min(width, goal - width)
-        named, width = np.minimum(named[:-step], named[step:]), width + step
+    named = name_chunks(last, min_words)
     row = np.searchsorted(offsets, starts, "right") - 1
     whole = np.flatnonzero(row[:len(row) - min_words + 1] == row[min_words - 1:])
     return row[whole], starts[whole], ends[whole + min_words - 1], _runs(inner, last, min_words)[whole], named[whole]
@@ -71,12 +112,14 @@ def join_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def drop_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """``docs`` (any columns, with doc_id and text) without passages of ``min_words`` words or more that a document with a smaller id holds.
+    """``docs`` (any columns, with doc_id and text) without passages of ``min_words`` words (3 at least) or more that a document with a smaller id holds.
 
     Adds repeats: the (start, end) of every passage taken out, in characters of the
-    original text.  Texts without repeats, null texts and rows with a null doc_id
+    original text; it takes the place of a column of that name.  Texts without repeats, null texts and rows with a null doc_id
     stay as they are.  Rows that share a doc_id count as one document.
     """
+    if min_words < 3:
+        raise ValueError("a passage has at least 3 words")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
 
     def found(batches):
@@ -85,11 +128,15 @@ def drop_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
             row, *more = find_passages(data, offsets, min_words)
             yield batch.column("doc_id").to_numpy()[row], offsets[row], *more
 
-    def named_runs(batches):
-        for ids, _, _, _, _, named in found(batches):
-            new = np.ones(len(ids), bool)
-            new[1:] = (named[1:] != named[:-1]) | (ids[1:] != ids[:-1])
-            yield pa.RecordBatch.from_arrays([as_long(named[new]), pa.array(ids[new])], ["key", "doc_id"])
+    def chunks(batches):
+        for batch in slices(batches, size=BLOCK):
+            data, offsets = text_bytes(batch.column("text"))
+            row, _, _, _, named = find_passages(data, offsets, min_words)
+            order = np.lexsort((row, named))
+            row, named = row[order], named[order]
+            new = np.ones(len(row), bool)
+            new[1:] = (named[1:] != named[:-1]) | (row[1:] != row[:-1])
+            yield pa.RecordBatch.from_arrays([as_long(named[new])], ["key"])
 
     def digests(batches):
         for ids, _, _, _, keys, named in found(batches):
@@ -102,12 +149,9 @@ def drop_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
             yield pa.RecordBatch.from_arrays([as_long(keys[held]), *(pa.array(x[held]) for x in (ids, starts - origin, ends - origin))],
                                              ["key", "doc_id", "start", "end"])
 
-    def in_several(keys):
-        return (texts.mapInArrow(keys, "key long, doc_id long").groupBy("key")
-                .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("key", "owner"))
-
-    common = key_filter(in_several(named_runs).select("key"))
-    shared = stored(in_several(digests), "passages")
+    common = key_filter(texts.mapInArrow(chunks, "key long").groupBy("key").count().where("count > 1").select("key"))
+    shared = stored(texts.mapInArrow(digests, "key long, doc_id long").groupBy("key")
+                    .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("key", "owner"), "passages")
     bits = key_filter(shared.select("key"))
     spans = (texts.mapInArrow(places, "key long, doc_id long, start long, end long")
              .join(shared, "key").where("doc_id > owner").groupBy("doc_id")
@@ -136,4 +180,5 @@ def drop_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     rows = (docs.select(F.struct(*[f"`{c}`" for c in others]).alias("row"), "text", F.col("doc_id").cast("long").alias("doc_id"))
             .join(spans, F.col("doc_id") == F.col("of"), "left").select("row", "text", "spans"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, repeats array<struct<start:long,end:long>>"
-    return rows.mapInArrow(cut, schema).select("row.*", "text", "repeats").select(*docs.columns, "repeats")
+    return rows.mapInArrow(cut, schema).select(
+        *[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "repeats"], "repeats")
