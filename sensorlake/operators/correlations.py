@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.feeds import FEEDS, FeedSpec
+from sensorlake.functions.numbers import finite
 from sensorlake.operators.windows import station_counts
 
 #: Values that differ by less than this part of their size are one value, rounded differently.
@@ -23,14 +24,9 @@ SUMS = ("n", "x", "y", "xx", "yy", "xy")
 LIMITS = ("x_low", "x_high", "y_low", "y_high")
 
 
-def _finite(v: Column) -> Column:
-    """The value, or null when it is not a finite number."""
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
-
-
 def _long(windows: DataFrame, f: FeedSpec) -> DataFrame:
     """(start_time, measure, v) of a feed's finite means."""
-    items = F.array(*[F.struct(F.lit(f"{f.name}_{m}").alias("measure"), _finite(F.col(m)).alias("v")) for m in f.measures])
+    items = F.array(*[F.struct(F.lit(f"{f.name}_{m}").alias("measure"), finite(F.col(m)).alias("v")) for m in f.measures])
     return windows.where(F.col("topic") == f.topic).select("start_time", F.inline(items)).where("v is not null")
 
 
@@ -39,7 +35,7 @@ def _within(windows: DataFrame, f: FeedSpec, counts: DataFrame, centre: dict[str
     others = reduce(lambda a, b: a * b, [F.col(f"{o.name}_stations") for o in FEEDS if o != f])
     rows = (windows.where(F.col("topic") == f.topic)
             .join(counts.where("unified_rows > 0").select("start_time", others.alias("k")), "start_time"))
-    value = {m: _finite(F.col(m)) for m in f.measures}
+    value = {m: finite(F.col(m)) for m in f.measures}
     pairs = [(a, b) for i, a in enumerate(f.measures) for b in f.measures[i + 1:]]
     items = F.array(*[F.struct(F.lit(f"{f.name}_{a}").alias("measure_a"), F.lit(f"{f.name}_{b}").alias("measure_b"), value[a].alias("p"),
                                value[b].alias("q"), F.lit(centre[f"{f.name}_{a}"]).alias("cp"), F.lit(centre[f"{f.name}_{b}"]).alias("cq"))

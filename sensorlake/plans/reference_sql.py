@@ -250,7 +250,28 @@ def _grid(f: FeedSpec) -> str:
 
 IMPUTE_WINDOW_SERIES = "WITH " + ", ".join(map(_grid, FEEDS)) + "\nUNION ALL ".join(map(_filled_series, FEEDS))
 
+
+def _finite_means(f: FeedSpec) -> str:
+    names = ", ".join(f'"{m}"' for m in f.measures)
+    return f"""
+    SELECT '{f.topic}' AS topic, station, start_time, measure, v
+    FROM (UNPIVOT ({window_avg_sql(f)}) ON {names} INTO NAME measure VALUE v) WHERE station <> '' AND isfinite(v)"""
+
+
+SENSOR_OFFSETS_BY_DAY = f"""
+WITH means AS ({" UNION ALL ".join(map(_finite_means, FEEDS))}),
+deviations AS (
+    SELECT *, v - median(v) OVER others AS deviation FROM means
+    WINDOW others AS (PARTITION BY topic, start_time, measure) QUALIFY count(*) OVER others >= 3),
+offsets AS (
+    SELECT topic, station, CAST(start_time AS DATE) AS day, measure, count(*) AS windows, median(deviation) AS middle
+    FROM deviations GROUP BY ALL)
+SELECT topic, station, day, measure, windows, round(middle, 9) AS "offset",
+       round(median(abs(middle)) OVER (PARTITION BY topic, day, measure), 9) AS typical
+FROM offsets"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "sensor_offsets_by_day": SENSOR_OFFSETS_BY_DAY,
     "unified_measure_correlations": _correlations(),
     "impute_window_series": IMPUTE_WINDOW_SERIES,
     "skip_first_record": SKIP_FIRST_RECORD,

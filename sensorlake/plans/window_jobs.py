@@ -12,6 +12,7 @@ from sensorlake.operators import reports as R
 from sensorlake.operators import windows as W
 from sensorlake.operators.correlations import measure_correlations
 from sensorlake.operators.forecast import forecast
+from sensorlake.operators.offsets import sensor_offsets
 from sensorlake.operators.series import fill_all_series
 from sensorlake.session import run_dir, run_together
 from sensorlake.sources.catalog import messages
@@ -153,6 +154,11 @@ def impute_window_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_all_series({f.name: W.one_feed(windows, f) for f in FEEDS})
 
 
+def sensor_offsets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's sensors read from those of the other stations each day, to find probes that drift or fail."""
+    return sensor_offsets(W.stored_windows(messages(spark, data_dir)))
+
+
 def replay_tables(spark: SparkSession, data_dir: str, root: str) -> SensorTables:
     """Recompute Earth, Air, Water and UnifiedData under ``root`` from the whole log, replacing them.
 
