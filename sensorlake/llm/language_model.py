@@ -1,10 +1,9 @@
 """The probability of a text, summed over all ways to cut its words into vocabulary pieces.
 
-The model draws a text's words one by one, then its end.  A word comes whole, as often
-as it did in training, or is spelled from the pieces of an existing subword vocabulary.
-Spelling sums over all segmentations, by a forward recursion in log space, so unseen
-words have a probability too.  Pieces are weighted by their use in the training texts;
-the chance of spelling is the share of new words there (distinct words to all tokens).
+The model draws a text's words one by one, and after each may end the text.  A word is
+spelled from the pieces of an existing subword vocabulary, and its probability sums over
+all segmentations, by a forward recursion in log space.  Pieces are weighted by their use
+in the training texts.  A plainer score by whole-word counts stands beside it, to compare.
 
 Word counts cover all training texts and stay distributed.  Only words frequent enough
 that there can be no more than FREQUENT of them are sent to every executor; the others'
@@ -74,6 +73,8 @@ class Speller:
                 if not keys[turn, slot]:
                     keys[turn, slot], values[turn, slot] = h, score
                     break
+            else:
+                raise ValueError(f"no slot left for the vocabulary's piece {piece!r}")
         return keys, values, sorted({len(p) for p in scores})
 
     @staticmethod
@@ -155,7 +156,8 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_path: str | Non
     Tokens are a text's words and one end; null is an empty text.  n_known counts
     those seen in ``training`` (text).  base_score: log10 of the product of (c + 0.5) /
     (N + 0.5 (V + 1)), with c a token's uses in training, N all tokens there and V the
-    distinct ones.  score: log10 of the model's probability.
+    distinct ones.  score: log10 of the text's probability under the model, over all ways
+    to cut its words into pieces.
     """
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(read_vocabulary(vocabulary_path))
@@ -171,14 +173,9 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_path: str | Non
     often = words_only.where(F.col("n") * FREQUENT >= tokens)  # so there are FREQUENT at most
     often = np.array([tuple(r) for r in often.toLocalIterator()], np.int64).reshape(-1, 2)
     often = context.broadcast(often[np.argsort(often[:, 0].view(np.uint64))])
-    new = types / (tokens + types) if tokens else 1.0  # the chance of spelling
     floor = tokens + 0.5 * (types + 1)
-
-    def chance(n, spelled):
-        whole = (1 - new) * n / max(1, tokens)
-        return np.logaddexp(np.log(np.maximum(whole, 1e-300)), np.log(new) + spelled * np.log(10)) / np.log(10)
-
-    end = (np.log10((ends + 0.5) / floor), np.log10((1 - new) * ends / tokens) if ends else np.log10(0.5 / floor))
+    end = (ends + 0.5) / (tokens + 1)  # the chance that a text ends here
+    goes_on, stops, base_end = np.log10(1 - end), np.log10(end), np.log10((ends + 0.5) / floor)
 
     def score(batches: Iterator[pa.RecordBatch]):
         spelled_keys, spelled = np.empty(0, np.uint64), np.empty(0)
@@ -196,35 +193,31 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_path: str | Non
             at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
             held = keys[at] == own if len(keys) else np.zeros(len(own), bool)
             count = np.where(held, n[at], 0) if len(keys) else np.zeros(len(own))
-            base, model = np.log10((count + 0.5) / floor), chance(count, spell)
+            base = np.log10((count + 0.5) / floor)
             rest = ~held[which]
             rows = []
             for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
                 w = which[a:b]
                 open_, times = np.unique(w[rest[a:b]], return_counts=True)
                 k = w[~rest[a:b]]
-                rows.append((b - a + 1, len(k) + (ends > 0), base[k].sum() + end[0], model[k].sum() + end[1],
-                             own[open_].view(np.int64), times.astype(np.int32), spell[open_].astype(np.float32)))
+                rows.append((b - a + 1, len(k) + (ends > 0), base[k].sum() + base_end, (spell[w] + goes_on).sum() + stops,
+                             own[open_].view(np.int64), times.astype(np.int32)))
             sizes, known, low, high, *lists = zip(*rows)
             places = pa.array(np.r_[0, np.cumsum([len(x) for x in lists[0]])].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(low, pa.float64()), pa.array(high, pa.float64()),
                  *(pa.ListArray.from_arrays(places, pa.array(np.concatenate(x))) for x in lists)],
-                ["doc_id", "n_tokens", "known", "base", "model", "keys", "times", "spelled"])
+                ["doc_id", "n_tokens", "known", "base", "score", "keys", "times"])
 
-    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, base double, model double, "
-              "keys array<long>, times array<int>, spelled array<float>")
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, known long, base double, score double, "
+              "keys array<long>, times array<int>")
     scored = stored(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("row", F.inline(F.arrays_zip("keys", "times", "spelled"))).toDF("row", "key", "times", "spelled")
+    rare = scored.select("row", F.inline(F.arrays_zip("keys", "times"))).toDF("row", "key", "times")
     n = F.coalesce("n", F.lit(0))
-    log_new, whole = float(np.log10(new)), (1 - new) / max(1, tokens)
-    # log10(a + b) from the larger part, so that a long word's tiny probability is not lost
-    spelled = F.col("spelled").cast("double") + log_new
-    both = F.when(n > 0, F.log10(n * whole) + F.log10(1 + F.pow(F.lit(10.0), F.least(spelled - F.log10(n * whole), F.lit(300.0))))).otherwise(spelled)
     times = F.col("times")
     sums = (rare.join(words_only, "key", "left").groupBy("row")
-            .agg(F.sum(F.when(n > 0, times).otherwise(0)).alias("more"), F.sum(times * F.log10((n + 0.5) / floor)).alias("low"), F.sum(times * both).alias("high")))
+            .agg(F.sum(F.when(n > 0, times).otherwise(0)).alias("more"), F.sum(times * F.log10((n + 0.5) / floor)).alias("low")))
     zero = F.lit(0)
     return scored.join(sums, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", zero)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("low", zero)).alias("base_score"), (F.col("model") + F.coalesce("high", zero)).alias("score"))
+        (F.col("base") + F.coalesce("low", zero)).alias("base_score"), "score")
