@@ -7,7 +7,7 @@ plan that needs several feeds therefore scans the log once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,14 +17,15 @@ from sensorlake.functions.payload import (CORRUPT, decode_struct, is_bad_json, m
 from sensorlake.functions.times import parse_event_time
 
 
-def decode_feeds(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool = False) -> DataFrame:
+def decode_feeds(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat readings of the given feeds' topics, one row per record.
 
     Columns: topic, station, time, the union of the feeds' measures (null for a
     topic that does not carry the measure), timestamp (event time, null when
     ``time`` is not exactly yyyy-MM-ddTHH:mm:ss) and bad_json.  With
     ``keep_log_position`` also partition, offset, arrival (record timestamp) and
-    the raw value.  Works on batch and streaming DataFrames.
+    the raw value; ``keep`` names further columns of the messages to keep.  Works on
+    batch and streaming DataFrames.
     """
     feeds = tuple(feeds)
     measures = union_measures(feeds)
@@ -35,11 +36,11 @@ def decode_feeds(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool =
         if keep_log_position else []
     # The parsed struct comes out of a one-element generator: Catalyst cannot push
     # the window's null-time filter through it, so each value is parsed once.
-    parsed = src.select(F.col("topic"), *pos, F.col("value").alias("_value"),
+    parsed = src.select(F.col("topic"), *pos, *keep, F.col("value").alias("_value"),
                         F.inline(F.array(F.struct(decode_struct(text, fields).alias("_j")))))
     j = F.col("_j")
     raw = value_text(F.col("_value"))
-    cols = [F.col("topic"), *[c for c in ("partition", "offset", "arrival", "value") if keep_log_position],
+    cols = [F.col("topic"), *[c for c in ("partition", "offset", "arrival", "value") if keep_log_position], *keep,
             j["station"].alias("station"), j["time"].alias("time")]
     for m in measures:
         carriers = [f.topic for f in feeds if m in f.measures]
@@ -52,6 +53,11 @@ def decode_feeds(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool =
     return parsed.select(*cols)
 
 
+def measure_map(feeds=FEEDS) -> Column:
+    """The measures of a decoded reading's own topic as a map by name."""
+    return F.coalesce(*[F.when(F.col("topic") == f.topic, F.create_map(*[x for m in f.measures for x in (F.lit(m), F.col(m))])) for f in feeds])
+
+
 def decode_keys(messages: DataFrame, feeds=FEEDS, *, keep_log_position: bool = False) -> DataFrame:
     """topic, station, time and event time of every record, parsing only those two fields.
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.feeds import FEEDS, union_measures
-from sensorlake.operators.decode import decode_feeds
+from sensorlake.operators.decode import decode_feeds, measure_map
 
 #: What makes a reading newer than another, first things first; no two records are equal in all of it.
 ORDER = ("event_time", "arrival", "partition", "offset")
@@ -33,5 +31,4 @@ def latest_readings(messages: DataFrame, feeds=FEEDS) -> DataFrame:
     decoded = (decode_feeds(messages, feeds, keep_log_position=True)
                .where(F.col("timestamp").isNotNull() & F.col("station").isNotNull())
                .select("topic", "station", F.col("timestamp").alias("event_time"), "arrival", "partition", "offset", *union_measures(feeds)))
-    maps = [F.when(F.col("topic") == f.topic, F.create_map(*[x for m in f.measures for x in (F.lit(m), F.col(m))])) for f in feeds]
-    return newest(decoded).select("topic", "station", *ORDER, reduce(lambda a, b: F.coalesce(a, b), maps).alias("measures"))
+    return newest(decoded).select("topic", "station", *ORDER, measure_map(feeds).alias("measures"))
