@@ -120,8 +120,11 @@ def payload_field_counts(messages: DataFrame, feeds=FEEDS) -> DataFrame:
 
 
 def duplicate_records(messages: DataFrame) -> DataFrame:
-    """Groups of records equal in topic, partition, key and value (bytes) with two or more members."""
-    g = messages.groupBy("topic", "partition", "key", "value").agg(
+    """Groups of records equal in topic, partition, key and value (bytes) with two or more members.
+
+    Values are grouped by their SHA-256 digest, so the long ones never leave the task that reads them.
+    """
+    g = messages.groupBy("topic", "partition", "key", F.unhex(F.sha2("value", 256)).alias("value")).agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.feeds import AIR, EARTH, WATER
 from sensorlake.operators import decode, sketches
-from sensorlake.operators.watermark import watermark_drops
 from sensorlake.sources.catalog import messages
 
 
@@ -68,8 +67,3 @@ def approx_distinct_stations_by_day(spark: SparkSession, data_dir: str) -> DataF
 def approx_pm2dot5_quantiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: approximate median and 95th percentile of air PM2.5 readings."""
     return sketches.quantiles_by_day(messages(spark, data_dir), "pm2dot5", AIR)
-
-
-def stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and station: readings the window streams drop as too late, polling the log each minute."""
-    return watermark_drops(messages(spark, data_dir))
