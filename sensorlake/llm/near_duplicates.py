@@ -33,9 +33,11 @@ from sensorlake.llm.text import as_long, mix, slices, split_words, text_bytes
 BLOCK_SHINGLES = 2_000_000
 #: What probing one list costs against merging it; divides a set's lists into short and long.
 PROBE_COST = 0.1
-#: Slots (a multiple of 65,536) that tell shared shingles from those of one text, a bit each on every executor.
-#: With many more shingles than slots most count as shared, which makes more candidates but the same links.
-SLOTS = 1 << 28
+#: Shingles are counted by 36 bits of their hash, in PAGES parts of 2^24 places, so that chance hardly makes one look shared.
+PAGES, PLACES = 1 << 12, 1 << 24
+#: Most bits that tell shared shingles from those of one text on every executor (128 MB).  Only shared ones set a bit, about a
+#: tenth of all.  With far more of them than bits most shingles count as shared, which makes more candidates but the same links.
+MOST_SLOTS = 1 << 30
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -63,29 +65,38 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def shared_shingles(texts: DataFrame, width: int, slots: int = SLOTS) -> Broadcast:
-    """A filter that lets through every shingle that more than one of ``texts`` holds, and few others."""
+def shared_shingles(texts: DataFrame, width: int, slots: int) -> Broadcast:
+    """A filter of ``slots`` bits (a power of two, 2^15 to 2^36) that lets through every shingle that more than one of ``texts`` holds, and few others."""
+    size = slots // PAGES  # bits of the filter that a page fills; its other places only tell shingles apart
+
     def hits(batches):
         for batch in slices(batches):
-            slot = np.sort((np.concatenate(list(shingle_sets(batch, width))) & np.uint64(slots - 1)).astype(np.uint32))
-            slot = slot[np.r_[True, True, slot[2:] != slot[:-2]][:len(slot)]]  # two hits tell as much as more
-            page = slot >> 16
+            h = np.concatenate(list(shingle_sets(batch, width)))
+            slot, rest = h & np.uint64(slots - 1), h // np.uint64(slots) % np.uint64(PLACES // size)
+            place = np.sort(slot // np.uint64(size) * np.uint64(PLACES) + rest * np.uint64(size) + slot % np.uint64(size))
+            place = place[np.r_[True, True, place[2:] != place[:-2]][:len(place)]]  # two hits tell as much as more
+            page = place // np.uint64(PLACES)
             begin = np.flatnonzero(np.r_[True, page[1:] != page[:-1]][:len(page)])
-            places = np.r_[begin, len(page)].astype(np.int32) * 2
-            held = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(places), pa.py_buffer(slot.astype(np.uint16))])
-            yield pa.RecordBatch.from_arrays([pa.array(page[begin].astype(np.int64)), held], ["page", "slots"])
+            short = np.ascontiguousarray(place.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])  # three bytes each
+            ends = np.r_[begin, len(page)].astype(np.int32) * 3
+            held = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(short)])
+            yield pa.RecordBatch.from_arrays([as_long(page[begin]), held], ["page", "places"])
 
     def twice(batches):
-        times = defaultdict(lambda: np.zeros(1 << 16, np.uint8))
+        found = defaultdict(list)
         for batch in batches:
-            for page, slot in zip(batch.column("page").to_pylist(), batch.column("slots").to_pylist()):
-                slot, seen = np.frombuffer(slot, np.uint16), times[page]
-                seen[slot] = np.minimum(seen[slot], 1) + 1
-                seen[slot[1:][slot[1:] == slot[:-1]]] = 2
-        for page, seen in times.items():
-            yield pa.RecordBatch.from_pydict({"page": [page], "bits": [np.packbits(seen == 2, bitorder="little").tobytes()]})
-
-    pages = texts.mapInArrow(hits, "page long, slots binary").repartition("page").mapInArrow(twice, "page long, bits binary")
+            for page, places in zip(batch.column("page").to_pylist(), batch.column("places").to_pylist()):
+                found[page].append(places)
+        for page, parts in found.items():
+            short = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, 3)
+            place = np.zeros((len(short), 4), np.uint8)
+            place[:, :3] = short
+            place = np.sort(place.view("<u4").ravel())
+            bits = np.zeros(size, bool)
+            bits[place[1:][place[1:] == place[:-1]] % size] = True
+            yield pa.RecordBatch.from_pydict({"page": [page], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    pages = texts.mapInArrow(hits, "page long, places binary").repartition("page").mapInArrow(twice, "page long, bits binary")
     return gather_bits(pages, slots)
 
 
@@ -185,7 +196,8 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     rows = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, node long"), "shingles")
     texts = texts.select("text")
-    shared_bits = shared_shingles(texts, width)
+    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    shared_bits = shared_shingles(texts, width, min(MOST_SLOTS, 1 << max(20, total.bit_length())))
     keys = stored(texts.mapInArrow(firsts, "key long, node long"), "firsts")
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
     blocks = components(keys.join(hubs, "key").select("node", "hub"))
