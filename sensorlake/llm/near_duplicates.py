@@ -7,8 +7,9 @@ links with nothing.  Two documents link when 100 * |intersection| >= percent * |
 1. Documents with equal sets fall together, so copies cost one comparison.
 2. All sets are put in one order, shingles of a single text first.  Two sets that link share
    a shingle among the first few of each, so a text with enough words of its own is no
-   candidate, whatever passages it shares.  Candidates form blocks, and every possible link
-   lies in one block.
+   candidate.  The others are cut into more parts than two linked sets have differences, so
+   these agree in a whole part, which texts that only share passages hardly ever do.  Sets
+   with an equal part form blocks, and every possible link lies in one block.
 3. In a block, an inverted index answers a T-occurrence search for each set: its
    short lists are merged, its long ones only probed by binary search for the sets that
    can still reach the required overlap, and those that do reach it link.
@@ -17,8 +18,9 @@ links with nothing.  Two documents link when 100 * |intersection| >= percent * |
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,11 +69,16 @@ def _digest(shingles: np.ndarray) -> bytes:
 
 def shared_shingles(texts: DataFrame, width: int, slots: int) -> Broadcast:
     """A filter of ``slots`` bits (a power of two, 2^15 to 2^36) that lets through every shingle that more than one of ``texts`` holds, and few others."""
+    return _repeated(texts, lambda batch: shingle_sets(batch, width), slots)
+
+
+def _repeated(texts: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], slots: int) -> Broadcast:
+    """The same filter for the distinct ``keys`` of each text."""
     size = slots // PAGES  # bits of the filter that a page fills; its other places only tell shingles apart
 
     def hits(batches):
         for batch in slices(batches):
-            h = np.concatenate(list(shingle_sets(batch, width)))
+            h = np.concatenate(list(keys(batch)))
             slot, rest = h & np.uint64(slots - 1), h // np.uint64(slots) % np.uint64(PLACES // size)
             place = np.sort(slot // np.uint64(size) * np.uint64(PLACES) + rest * np.uint64(size) + slot % np.uint64(size))
             place = place[np.r_[True, True, place[2:] != place[:-2]][:len(place)]]  # two hits tell as much as more
@@ -106,6 +113,27 @@ def first_shared(shingles: np.ndarray, percent: int, shared: np.ndarray) -> np.n
     return shingles[shared][:max(0, count - int(np.count_nonzero(~shared)))]
 
 
+def link_keys(shingles: np.ndarray, percent: int, first: np.ndarray) -> np.ndarray:
+    """Keys of a set with the given :func:`first_shared` ones; any two different sets that link have a key in common.
+
+    A key stands for all shingles of the set in one part of the range of hashes.  The number of
+    parts goes by a band of sizes, that of the smaller of two linked sets, and exceeds their
+    differences.  A set that leaves too many parts empty for that adds its first shared shingles.
+    """
+    if not len(first) or len(shingles) * (100 - percent) < percent:
+        return shingles[:0]
+    ratio, mixed, keys, short = (100 / percent) ** 2, mix(shingles), [], False
+    for band in {int(math.log(n) / math.log(ratio)) for n in (len(shingles), -(-len(shingles) * percent // 100))}:
+        top = math.ceil(ratio ** (band + 1)) + 1
+        most = top * (100 - percent) // percent
+        parts = most + most // 8 + 2
+        part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        begin = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+        keys.append(mix(np.add.reduceat(mixed, begin) + mix(part[begin] + np.uint64(band << 32))))
+        short |= len(begin) <= min(top, len(shingles)) * (100 - percent) // percent
+    return np.concatenate([*keys, first] if short else keys)
+
+
 def _links(nodes: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray, side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links that join all sets linked within one block, one fewer than the sets they join.
 
@@ -156,6 +184,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     give a row; a null doc_id takes part, but names a component only if all are null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    spread = F.xxhash64("doc_id")
 
     def describe(batches):
         for batch in slices(batches):
@@ -164,12 +193,20 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([d for _, d in sets], pa.binary()),
                  pa.array([d and _node(d) for _, d in sets], pa.int64())], ["doc_id", "n_shingles", "digest", "node"])
 
-    def firsts(batches):
+    def one_of_each(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(passes(named_bits.value, batch.column("id").to_numpy().view(np.uint64)))).select(["text"])
+
+    def set_keys(s):
+        return link_keys(s, percent, first_shared(s, percent, passes(shared_bits.value, s)))
+
+    def agreeing(batches):
         for batch in slices(batches):
             keys, nodes = [], []
             for s in shingle_sets(batch, width):
-                if len(first := first_shared(s, percent, passes(shared_bits.value, s))):
-                    keys.append(first)
+                found = set_keys(s)
+                if len(found := found[passes(key_bits.value, found)]):
+                    keys.append(found)
                     nodes.append(_node(_digest(s)))
             if keys:
                 yield pa.RecordBatch.from_arrays(
@@ -195,10 +232,15 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
     rows = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, node long"), "shingles")
-    texts = texts.select("text")
+    # Of equal sets one goes on (few more pass by chance), so copies don't make their shingles shared.
+    named = rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    named_bits = key_filter(named.select(spread))
+    texts = texts.select(spread.alias("id"), "text").mapInArrow(one_of_each, "text string")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    shared_bits = shared_shingles(texts, width, min(MOST_SLOTS, 1 << max(20, total.bit_length())))
-    keys = stored(texts.mapInArrow(firsts, "key long, node long"), "firsts")
+    slots = min(MOST_SLOTS, 1 << max(20, total.bit_length()))
+    shared_bits = shared_shingles(texts, width, slots)
+    key_bits = _repeated(texts, lambda batch: map(set_keys, shingle_sets(batch, width)), max(1 << 20, slots // 4))
+    keys = stored(texts.mapInArrow(agreeing, "key long, node long"), "keys")
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
     blocks = components(keys.join(hubs, "key").select("node", "hub"))
     blocks = stored(blocks.withColumnRenamed("component", "block"), "blocks")
