@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.feeds import AIR, EARTH, WATER
+from sensorlake.feeds import AIR, EARTH, FEEDS, WATER
 from sensorlake.functions.payload import encode_value
 from sensorlake.functions.times import format_event_time
 from sensorlake.operators import reports as R
@@ -147,6 +147,15 @@ def test_busy_window_is_split_without_losing_or_repeating_rows(spark, stations):
     assert pairs >= 7
 
 
+def test_joined_tables_get_tasks_for_the_rows_they_yield(spark):
+    # Made-up log: a few rows that yield many.
+    log = message_log(spark, [(f, f"{f.name}{s}", at(0, 1 + 5 * w), 1.0) for f in FEEDS for s in range(5) for w in range(8)])
+    windows = W.stored_windows(log)
+    parts = [W.one_feed(windows, f) for f in (EARTH, AIR, WATER)]
+    assert W.unify(*parts, part_rows=50).rdd.getNumPartitions() == 8 * 5 ** 3 // 50
+    assert W.join_earth_air(*parts[:2], part_rows=10).rdd.getNumPartitions() == 8 * 5 ** 2 // 10
+
+
 def test_unified_table_scans_the_log_once(spark, odd_dir):
     plan = W.feed_windows(messages(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
