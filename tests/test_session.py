@@ -1,6 +1,6 @@
 import pytest
 
-from sensorlake.session import run_dir, run_together, shared_dir
+from sensorlake.session import configure, run_dir, run_together, shared_dir
 
 
 def test_run_together_returns_results_in_order_and_raises_errors(spark):
@@ -19,3 +19,13 @@ def test_run_dirs_live_under_the_shared_checkpoint_folder(spark):
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b
     assert base.replace("file:", "").rstrip("/") in a
+
+
+def test_rows_are_written_by_day_without_a_sort(spark, scratch):
+    session = configure(spark.newSession())
+    session.sql(f"CREATE TABLE rows_by_day (id LONG, day LONG) USING parquet PARTITIONED BY (day) LOCATION '{scratch}/rows'")
+    try:
+        plan = session.sql("EXPLAIN INSERT INTO rows_by_day SELECT id, id % 3 FROM range(100)").first()[0]
+    finally:
+        session.sql("DROP TABLE rows_by_day")
+    assert "Execute InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
