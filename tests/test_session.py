@@ -29,3 +29,8 @@ def test_rows_are_written_by_day_without_a_sort(spark, scratch):
     finally:
         session.sql("DROP TABLE rows_by_day")
     assert "Execute InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+
+
+def test_a_union_keeps_the_tasks_of_its_parts(spark):
+    one = configure(spark.newSession()).range(10).coalesce(1)
+    assert one.union(one).rdd.getNumPartitions() == 2
